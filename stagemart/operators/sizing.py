@@ -1,0 +1,19 @@
+"""Deciding when one side of a join is small enough to broadcast.
+
+A broadcast is used only for a side whose row count has been measured on materialised data and is
+below a bound; above it the join is left to Catalyst and adaptive execution, which shuffle both sides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of key rows shipped to every executor. Keys are short strings, so this bounds a
+# broadcast to tens of megabytes whatever the size of the tables.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured row count ``rows`` is within ``limit``."""
+    return F.broadcast(df) if rows <= limit else df

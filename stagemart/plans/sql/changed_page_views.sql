@@ -1,0 +1 @@
+select * from @_page_view_delta@ d

@@ -137,12 +137,14 @@ def stage_opportunities_incremental(raw: DataFrame, previous: DataFrame, waterma
 # --------------------------------------------------------------------------------------------
 # Page views
 # --------------------------------------------------------------------------------------------
-def typed_page_views(raw: DataFrame) -> DataFrame:
+def typed_page_views(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One typed row per raw row: payload fields extracted, ``payload_ok`` and ``valid`` flags.
 
-    The payload is parsed once into a VARIANT column that all field reads share.
+    The payload is parsed once into a VARIANT column that all field reads share. Columns named in
+    ``carry`` are passed through at the end.
     """
-    parsed = raw.select(*RAW_PAGE_VIEW_COLUMNS, parse_payload("payload").alias("_v"))
+    carry = list(carry or [])
+    parsed = raw.select(*RAW_PAGE_VIEW_COLUMNS, *carry, parse_payload("payload").alias("_v"))
     v = F.col("_v")
     fields = payload_columns(v)
     valid = (
@@ -161,6 +163,7 @@ def typed_page_views(raw: DataFrame) -> DataFrame:
         F.col("_filename"),
         F.col("_loaded_at").cast(TS).alias("_loaded_at"),
         F.col("payload"),
+        *carry,
     )
 
 

@@ -1,0 +1,63 @@
+"""Bounded-memory frequency estimates.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters per partition, built from
+Arrow batches, so a partition never holds more than ``k`` values plus one batch whatever the number
+of distinct values. Summaries are mergeable: Spark adds them up by value (a small aggregation of at
+most ``k`` rows per partition). Every estimate is a lower bound that misses at most ``N / (k + 1)``
+of a value's true count, where ``N`` is the number of non-NULL values.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+# The per-partition summariser runs in Python workers; ship this module's code with the task so the
+# workers need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count and drop what is not positive."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(column: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            batch = pdf[column].dropna().value_counts()
+            counts = _reduce(counts.add(batch, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"value": counts.index.astype(object), "count": counts.values.astype("int64")})
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Estimated counts of the frequent values of a string ``column``: (value, estimate).
+
+    Any value occurring more than ``N / (k + 1)`` times is present; estimates undercount by at most
+    ``N / (k + 1)``.
+    """
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.LongType())])
+    partial = df.select(column).mapInPandas(_summaries(column, k), schema)
+    return partial.groupBy("value").agg(F.sum("count").cast("bigint").alias("estimate"))
+
+
+def top_heavy_hitters(df: DataFrame, column: str, n: int, k: int) -> DataFrame:
+    """The ``n`` values with the largest estimates, ranked 1.. (ties by value)."""
+    est = heavy_hitters(df, column, k)
+    top = est.orderBy(F.col("estimate").desc(), F.col("value").asc()).limit(n)
+    rank = F.row_number().over(Window.orderBy(F.col("estimate").desc(), F.col("value").asc()))
+    return top.select(rank.cast("bigint").alias("rank"), "value", "estimate")

@@ -214,19 +214,21 @@ def repeated_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return g.where(F.col("copies") > 1)
 
 
+# Quarantine reasons in the order they are tested, with the condition on a typed raw row.
 QUARANTINE_REASONS = [
-    ("missing_event_id", F.col("event_id").isNull()),
-    ("missing_account_id", F.col("account_id").isNull()),
-    ("missing_event_timestamp", F.col("event_timestamp").isNull()),
-    ("bad_payload", ~F.col("payload_ok")),
-    ("missing_user_id", F.col("user_id").isNull()),
+    ("missing_event_id", lambda: F.col("event_id").isNull()),
+    ("missing_account_id", lambda: F.col("account_id").isNull()),
+    ("missing_event_timestamp", lambda: F.col("event_timestamp").isNull()),
+    ("bad_payload", lambda: ~F.col("payload_ok")),
+    ("missing_user_id", lambda: F.col("user_id").isNull()),
 ]
 
 
 def rejection_reason() -> Column:
     """The first staging rule a typed raw row fails, or NULL for a valid row."""
     expr = None
-    for reason, cond in QUARANTINE_REASONS:
+    for reason, condition in QUARANTINE_REASONS:
+        cond = condition()
         expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
     return F.when(~F.col("valid"), expr)
 

@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 from stagemart.plans.context import Staging
 
 TOTAL = "decimal(38,2)"
-OPEN = F.col("pipeline_stage_bucket") != "Closed"
-WON = F.col("stage_name") == "CLOSED WON"
-LOST = F.col("stage_name") == "CLOSED LOST"
+
+
+def is_open() -> Column:
+    """Rows whose bucket is not Closed."""
+    return F.col("pipeline_stage_bucket") != "Closed"
+
+
+def is_won() -> Column:
+    return F.col("stage_name") == "CLOSED WON"
+
+
+def is_lost() -> Column:
+    return F.col("stage_name") == "CLOSED LOST"
 
 
 def exact_sum(col: Column | str, when: Column | None = None) -> Column:
@@ -47,16 +57,16 @@ def summarise_by_bucket(mart: DataFrame) -> DataFrame:
 
 def summarise_by_owner(mart: DataFrame) -> DataFrame:
     return mart.groupBy("owner_id").agg(
-        count_where(OPEN).alias("open_opportunities"),
-        exact_sum("amount", OPEN).alias("open_amount"),
-        exact_sum("weighted_amount", OPEN).alias("open_weighted"),
-        exact_sum("amount", WON).alias("won_amount"),
-        exact_sum("amount", LOST).alias("lost_amount"),
+        count_where(is_open()).alias("open_opportunities"),
+        exact_sum("amount", is_open()).alias("open_amount"),
+        exact_sum("weighted_amount", is_open()).alias("open_weighted"),
+        exact_sum("amount", is_won()).alias("won_amount"),
+        exact_sum("amount", is_lost()).alias("lost_amount"),
     )
 
 
 def open_forecast_by(mart: DataFrame, *keys: Column | str) -> DataFrame:
-    return mart.where(OPEN).groupBy(*keys).agg(
+    return mart.where(is_open()).groupBy(*keys).agg(
         rows().alias("opportunities"),
         exact_sum("amount").alias("amount"),
         exact_sum("weighted_amount").alias("weighted_amount"),
@@ -72,10 +82,10 @@ def summarise_by_industry_tier(mart: DataFrame) -> DataFrame:
 
 
 def win_rates(mart: DataFrame, *keys: str, with_amount: bool = False) -> DataFrame:
-    aggs = [count_where(WON).alias("won"), count_where(LOST).alias("lost")]
+    aggs = [count_where(is_won()).alias("won"), count_where(is_lost()).alias("lost")]
     if with_amount:
-        aggs.append(exact_sum("amount", WON).alias("won_amount"))
-    out = mart.where(WON | LOST).groupBy(*keys).agg(*aggs)
+        aggs.append(exact_sum("amount", is_won()).alias("won_amount"))
+    out = mart.where(is_won() | is_lost()).groupBy(*keys).agg(*aggs)
     rate = (F.col("won") / (F.col("won") + F.col("lost"))).cast("double").alias("win_rate")
     tail = ["won_amount"] if with_amount else []
     return out.select(*keys, "won", "lost", rate, *tail)
@@ -85,9 +95,9 @@ def summarise_accounts(mart: DataFrame) -> DataFrame:
     return mart.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.max("account_name").alias("account_name"),
         rows().alias("opportunities"),
-        exact_sum("weighted_amount", OPEN).alias("open_weighted"),
-        exact_sum("amount", WON).alias("won_amount"),
-        exact_sum("amount", LOST).alias("lost_amount"),
+        exact_sum("weighted_amount", is_open()).alias("open_weighted"),
+        exact_sum("amount", is_won()).alias("won_amount"),
+        exact_sum("amount", is_lost()).alias("lost_amount"),
         F.max("close_date").alias("last_close_date"),
     )
 
@@ -122,7 +132,7 @@ def top_open_accounts(mart: DataFrame, k: int = 20) -> DataFrame:
     ``orderBy`` + ``limit`` keeps a top-k per partition and merges them, so only k rows per
     partition travel; the rank is then numbered over those k rows.
     """
-    per_account = mart.where(F.col("account_id").isNotNull() & OPEN).groupBy("account_id").agg(
+    per_account = mart.where(F.col("account_id").isNotNull() & is_open()).groupBy("account_id").agg(
         F.max("account_name").alias("account_name"),
         exact_sum("weighted_amount").alias("open_weighted"),
         rows().alias("open_opportunities"),
@@ -135,7 +145,7 @@ def top_open_accounts(mart: DataFrame, k: int = 20) -> DataFrame:
 
 
 def won_by_quarter(mart: DataFrame) -> DataFrame:
-    won = mart.where(WON & F.col("close_date").isNotNull())
+    won = mart.where(is_won() & F.col("close_date").isNotNull())
     return won.groupBy(
         F.year("close_date").cast("bigint").alias("close_year"),
         F.quarter("close_date").cast("bigint").alias("close_quarter"),
@@ -150,7 +160,7 @@ def negative_days(mart: DataFrame) -> DataFrame:
 
 def past_due_open(mart: DataFrame, as_of: dt.date) -> DataFrame:
     as_of_col = F.lit(as_of.isoformat()).cast("date")
-    due = mart.where(OPEN & (F.col("close_date") < as_of_col))
+    due = mart.where(is_open() & (F.col("close_date") < as_of_col))
     return due.select(
         "opportunity_id",
         "owner_id",

@@ -177,9 +177,17 @@ WINNER_ORDER = ["event_timestamp", "_loaded_at", "_filename", "payload", "accoun
 
 
 def winning_page_views(typed: DataFrame) -> DataFrame:
-    """Valid rows only, one winner per event_id, as staged columns plus the winning payload text."""
-    valid = typed.where(F.col("valid"))
-    best = latest_per_key(valid, PAGE_VIEW_KEY, [F.col(c).desc() for c in WINNER_ORDER])
+    """One winner per event_id among its valid rows, as staged columns plus the winning payload text.
+
+    Rows missing a plain key column are dropped at the scan. The payload-based part of validity
+    (user_id) is not filtered before the top-1: valid rows sort first and an invalid winner is
+    dropped afterwards, which keeps the same winners while parsing each payload only once.
+    """
+    keyed = typed.where(
+        F.col("event_id").isNotNull() & F.col("account_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    )
+    order = [F.col("valid").desc()] + [F.col(c).desc() for c in WINNER_ORDER]
+    best = latest_per_key(keyed, PAGE_VIEW_KEY, order).where(F.col("valid"))
     return best.select(
         *[F.col(f.name) for f in PAGE_VIEW_SCHEMA.fields if f.name not in ("_source_file",)],
         F.col("_filename").alias("_source_file"),

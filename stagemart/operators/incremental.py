@@ -129,23 +129,26 @@ class IncrementalResult:
     watermark_after: str
 
 
-def materialise(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` to the shared checkpoint folder and count it.
+def materialise(df: DataFrame, stamp: str | None = None) -> tuple[DataFrame, int, str | None]:
+    """Checkpoint ``df`` to the shared checkpoint folder; return it, its row count and max ``stamp``.
 
     The checkpoint cuts lineage, so a delta used several times is computed once and survives the loss
-    of an executor; the count is read from the checkpointed data.
+    of an executor. Count and greatest stamp are read from the checkpointed data in one aggregate.
     """
     df = df.checkpoint(eager=True)
-    return df, df.count()
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if stamp is not None:
+        aggs.append(F.max(stamp).alias("w"))
+    row = df.agg(*aggs).first()
+    top = format_ntz(row["w"]) if stamp is not None and row["w"] is not None else None
+    return df, int(row["n"]), top
 
 
-def watermark_after(delta: DataFrame, column: str, before: str) -> str:
-    """The staged table's watermark after merging ``delta``: max of the old one and the delta's."""
-    row = delta.agg(F.max(column).alias("w")).first()
-    new = format_ntz(row["w"]) if row and row["w"] is not None else None
-    if new is None:
+def advance(before: str, delta_max: str | None) -> str:
+    """The staged table's watermark after merging a delta whose greatest stamp is ``delta_max``."""
+    if delta_max is None:
         return before
-    return max(before, new, key=lambda s: datetime.fromisoformat(s))
+    return max(before, delta_max, key=lambda s: datetime.fromisoformat(s))
 
 
 __all__ = [
@@ -161,5 +164,5 @@ __all__ = [
     "merge_upsert",
     "ntz_literal",
     "unchanged_keys",
-    "watermark_after",
+    "advance",
 ]

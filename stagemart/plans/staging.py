@@ -20,7 +20,7 @@ from stagemart.operators.incremental import (
     incremental_filter,
     materialise,
     merge_upsert,
-    watermark_after,
+    advance,
 )
 
 S, TS, D = T.StringType(), T.TimestampNTZType(), T.DateType()
@@ -86,9 +86,9 @@ def account_delta(raw: DataFrame, watermark: str) -> DataFrame:
 def stage_accounts_incremental(raw: DataFrame, previous: DataFrame, watermark: str | None = None) -> IncrementalResult:
     """Upsert accounts synced after the staged watermark into the previous staged table."""
     w = high_watermark(previous, SYNC_STAMP) if watermark is None else watermark
-    delta, n = materialise(account_delta(raw, w))
+    delta, n, top = materialise(account_delta(raw, w), SYNC_STAMP)
     table = merge_upsert(previous, delta, ACCOUNT_KEY, n)
-    return IncrementalResult(table, delta, n, w, watermark_after(delta, SYNC_STAMP, w))
+    return IncrementalResult(table, delta, n, w, advance(w, top))
 
 
 # --------------------------------------------------------------------------------------------
@@ -129,9 +129,9 @@ def stage_opportunities_incremental(raw: DataFrame, previous: DataFrame, waterma
     untouched rows hold NULL there.
     """
     w = high_watermark(previous, SYNC_STAMP) if watermark is None else watermark
-    delta, n = materialise(opportunity_delta(raw, w))
+    delta, n, top = materialise(opportunity_delta(raw, w), SYNC_STAMP)
     table = merge_upsert(previous, delta, OPPORTUNITY_KEY, n)
-    return IncrementalResult(table, delta, n, w, watermark_after(delta, SYNC_STAMP, w))
+    return IncrementalResult(table, delta, n, w, advance(w, top))
 
 
 # --------------------------------------------------------------------------------------------
@@ -208,16 +208,16 @@ def page_view_winners_after(raw: DataFrame, watermark: str, partition_column: st
 
 def page_view_delta(
     raw: DataFrame, previous: DataFrame | None, watermark: str, partition_column: str | None = None
-) -> tuple[DataFrame, int]:
+) -> tuple[DataFrame, int, str | None]:
     """The rows an incremental run merges: new events and events whose business fields changed.
 
     The in-load winners are materialised and counted first, so the comparison with the (large)
     previous table can broadcast them when they are few; the result is materialised as well.
     """
-    winners, n = materialise(page_view_winners_after(raw, watermark, partition_column))
+    winners, n, top = materialise(page_view_winners_after(raw, watermark, partition_column), LOAD_STAMP)
     if previous is None:
-        return winners, n
-    return materialise(changed_rows(winners, previous, PAGE_VIEW_KEY, PAGE_VIEW_COMPARED, n))
+        return winners, n, top
+    return materialise(changed_rows(winners, previous, PAGE_VIEW_KEY, PAGE_VIEW_COMPARED, n), LOAD_STAMP)
 
 
 def stage_page_views_incremental(
@@ -229,6 +229,6 @@ def stage_page_views_incremental(
     runs); events absent from the raw log stay.
     """
     w = high_watermark(previous, LOAD_STAMP) if watermark is None else watermark
-    delta, n = page_view_delta(raw, previous, w, partition_column)
+    delta, n, top = page_view_delta(raw, previous, w, partition_column)
     table = merge_upsert(previous, delta, PAGE_VIEW_KEY, n)
-    return IncrementalResult(table, delta, n, w, watermark_after(delta, LOAD_STAMP, w))
+    return IncrementalResult(table, delta, n, w, advance(w, top))

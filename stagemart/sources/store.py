@@ -108,6 +108,31 @@ class TableStore:
         meta = json.loads(self._read_text(f"{self.root}/{table}/{_COMMITS}/{name}"))
         return Version(table, name[: -len(".json")], meta["path"], meta)
 
+    def history(self, table: str) -> list[Version]:
+        """Every committed version of ``table``, oldest first."""
+        out = []
+        for name in self.versions(table):
+            meta = json.loads(self._read_text(f"{self.root}/{table}/{_COMMITS}/{name}.json"))
+            out.append(Version(table, name, meta["path"], meta))
+        return out
+
+    def latest_before(self, table: str, batch_id: int) -> Version | None:
+        """The newest version not written by stream batch ``batch_id`` or a later one."""
+        found = None
+        for v in self.history(table):
+            b = v.meta.get("batch_id")
+            if b is None or b < batch_id:
+                found = v
+        return found
+
+    def has_batch(self, table: str, batch_id: int) -> bool:
+        return any(v.meta.get("batch_id") == batch_id for v in self.history(table))
+
+    def read_all(self, table: str) -> DataFrame | None:
+        """All committed versions of an append-only table, one per batch, as one DataFrame."""
+        paths = [v.path for v in self.history(table)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def versions(self, table: str) -> list[str]:
         return [n[: -len(".json")] for n in self._list(f"{self.root}/{table}/{_COMMITS}") if n.endswith(".json")]
 

@@ -133,7 +133,7 @@ def materialise(df: DataFrame, stamp: str | None = None) -> tuple[DataFrame, int
     """Checkpoint ``df`` to the shared checkpoint folder; return it, its row count and max ``stamp``.
 
     The checkpoint cuts lineage, so a delta used several times is computed once and survives the loss
-    of an executor. Count and greatest stamp are read from the checkpointed data in one aggregate.
+    of an executor. Count and greatest stamp come from one aggregate over the checkpointed data.
     """
     df = df.checkpoint(eager=True)
     aggs = [F.count(F.lit(1)).alias("n")]

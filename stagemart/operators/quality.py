@@ -54,6 +54,17 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     return check_unique(df, column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
 
 
+def key_profile(df: DataFrame, column: str) -> DataFrame:
+    """One row with both key checks from a single grouping on ``column``: ``nulls`` (NULL rows)
+    and ``duplicated`` (distinct non-NULL values occurring twice or more)."""
+    c = F.col(column)
+    g = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return g.agg(
+        F.coalesce(F.sum(F.when(c.isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count(F.when(c.isNotNull() & (F.col("_n") > 1), 1)).cast("bigint").alias("duplicated"),
+    )
+
+
 def relationships_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Number of child rows whose non-NULL key is absent from the parent."""
     return check_relationships(child, column, parent, field).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))

@@ -23,6 +23,7 @@ from stagemart.operators.governance import column_tags, tag_columns
 from stagemart.operators.quality import (
     accepted_values_failures,
     contract_lines,
+    key_profile,
     not_null_failures,
     relationships_failures,
     unique_failures,
@@ -120,23 +121,41 @@ NODE_SCHEMA = T.StructType(
 )
 
 
+def failure_frames(tests: list[DataTest], tables: dict[str, DataFrame]) -> DataFrame:
+    """(test, failures) of every test as one DataFrame.
+
+    A not-null and a unique check on the same column share one grouping on that column.
+    """
+    frames = []
+    keyed: dict[tuple[str, str], list[DataTest]] = {}
+    for t in tests:
+        if t.kind in ("not_null", "unique"):
+            keyed.setdefault((t.subject, t.column), []).append(t)
+        else:
+            frames.append(t.failures(tables))
+    for (subject, column), group in keyed.items():
+        profile = key_profile(tables[subject], column)
+        rows = [
+            F.struct(F.lit(t.name).alias("test"), F.col("nulls" if t.kind == "not_null" else "duplicated").alias("failures"))
+            for t in group
+        ]
+        frames.append(profile.select(F.explode(F.array(*rows)).alias("r")).select("r.test", "r.failures"))
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    return union
+
+
 def evaluate_tests(tests: list[DataTest], tables: dict[str, DataFrame]) -> dict[str, int]:
     """Failure counts of ``tests``, computed in one job."""
     if not tests:
         return {}
-    frames = [t.failures(tables) for t in tests]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    return {r["test"]: int(r["failures"]) for r in union.collect()}
+    return {r["test"]: int(r["failures"]) for r in failure_frames(tests, tables).collect()}
 
 
 def test_report(tests: list[DataTest], tables: dict[str, DataFrame]) -> DataFrame:
     """(test, failures, status) for every test, as one lazily evaluated DataFrame."""
-    frames = [t.failures(tables) for t in tests]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
+    union = failure_frames(tests, tables)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     return union.select("test", F.col("failures").cast("bigint"), status.alias("status"))
 

@@ -30,7 +30,7 @@ def check_unique(df: DataFrame, column: str, count_name: str = "n") -> DataFrame
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows with a non-NULL ``column`` that matches no ``field`` of ``parent``."""
-    keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull())
+    keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 

@@ -106,12 +106,15 @@ def skipped_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.unionByName(opportunities)
 
 
-def changes_against(delta: DataFrame, previous: DataFrame, key: str, pairs: dict[str, tuple[str, str, str]]) -> DataFrame:
+def changes_against(
+    delta: DataFrame, previous: DataFrame, key: str, pairs: dict[str, tuple[str, str, str]], delta_rows: int | None = None
+) -> DataFrame:
     """Delta rows whose ``pairs`` columns differ from the previous table (NULL equal to NULL).
 
     ``pairs`` maps a compared column to its (old name, new name) output columns, in output order.
+    The delta is broadcast when its measured size allows, so the previous table is only streamed.
     """
-    d = delta.alias("d")
+    d = (broadcast_if_small(delta, delta_rows) if delta_rows is not None else delta).alias("d")
     p = previous.alias("p")
     j = d.join(p, F.col(f"d.{key}") == F.col(f"p.{key}"), "inner")
     j = j.where(_differs("p", "d", list(pairs)))
@@ -124,11 +127,13 @@ def changes_against(delta: DataFrame, previous: DataFrame, key: str, pairs: dict
 def stage_changes_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
     """Opportunities whose stage or amount the current incremental run changes."""
     s = Staging(spark, folder)
+    run = s.opportunities_run
     out = changes_against(
-        s.opportunities_run.delta,
+        run.delta,
         s.src.opportunities_prev,
         "opportunity_id",
         {"stage_name": ("old_stage", "new_stage", ""), "amount": ("old_amount", "new_amount", "")},
+        run.delta_rows,
     )
     return out.select("opportunity_id", "old_stage", "new_stage", "old_amount", "new_amount")
 
@@ -136,19 +141,25 @@ def stage_changes_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
 def account_changes_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose customer tier or industry the current incremental run changes."""
     s = Staging(spark, folder)
+    run = s.accounts_run
     out = changes_against(
-        s.accounts_run.delta,
+        run.delta,
         s.src.accounts_prev,
         "account_id",
         {"customer_tier": ("old_tier", "new_tier", ""), "industry": ("old_industry", "new_industry", "")},
+        run.delta_rows,
     )
     return out.select("account_id", "old_tier", "new_tier", "old_industry", "new_industry")
 
 
 def accounts_without_opportunities(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged accounts that no staged opportunity names."""
+    """Staged accounts that no staged opportunity names.
+
+    Opportunity account ids are de-duplicated first (a partial aggregation on the map side), so an
+    account with a large share of opportunities does not skew the anti-join.
+    """
     s = Staging(spark, folder)
-    used = s.opportunities.select("account_id").where(F.col("account_id").isNotNull())
+    used = s.opportunities.select("account_id").where(F.col("account_id").isNotNull()).distinct()
     return s.accounts.join(used, "account_id", "left_anti").select(
         "account_id", "account_name", "customer_tier", "industry", "created_date"
     )
@@ -308,3 +319,18 @@ def changed_page_views(spark: SparkSession, folder: str) -> DataFrame:
     j = run.delta.join(existing, "event_id", "left")
     change = F.when(F.col("_seen"), F.lit("changed")).otherwise(F.lit("new")).alias("change")
     return j.select(*staging.PAGE_VIEW_SCHEMA.fieldNames(), change)
+
+
+def stage_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How opportunities move between stages in the current incremental run, for funnel review.
+
+    One row per (old_stage, new_stage) pair among opportunities that the run's delta changes in
+    stage (NULL equal to NULL): how many moved, and their amounts before and after.
+    """
+    changes = stage_changes_since_last_run(spark, folder)
+    moved = changes.where(~F.col("old_stage").eqNullSafe(F.col("new_stage")))
+    return moved.groupBy("old_stage", "new_stage").agg(
+        F.count(F.lit(1)).cast("bigint").alias("opportunities"),
+        F.coalesce(F.sum("old_amount"), F.lit(0)).cast("decimal(38,2)").alias("old_amount"),
+        F.coalesce(F.sum("new_amount"), F.lit(0)).cast("decimal(38,2)").alias("new_amount"),
+    )

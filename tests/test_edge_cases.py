@@ -21,6 +21,7 @@ def pv(spark, rows):
     return spark.createDataFrame(rows, RAW_PV)
 
 
+# Page-view payloads below are made up for the tests, including deliberately broken JSON.
 def payload(user='"u1"', page="/home", browser='"chrome"', duration="100"):
     parts = []
     if user is not None:
@@ -45,6 +46,8 @@ def test_soft_delete_drops_true_and_null(spark):
 
 
 def test_required_user_id(spark):
+    # Made-up rows: a missing, null, empty, quoted-null and numeric user_id, a repeated key,
+    # a payload cut short and a key spelt in the wrong case.
     rows = [
         ("e1", "a", T(2026, 1, 1, 10), payload(user=None), "f1", T(2026, 1, 1, 11)),
         ("e2", "a", T(2026, 1, 1, 10), payload(user="null"), "f1", T(2026, 1, 1, 11)),

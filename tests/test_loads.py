@@ -13,6 +13,7 @@ T = dt.datetime
 
 
 def payload(page="/a", user='"u1"', browser='"chrome"'):
+    """A made-up page-view payload."""
     u = "" if user is None else f'"user_id":{user},'
     return '{' + u + f'"page_name":"{page}","session_id":"s","properties":{{"module":"m","browser":{browser},"duration_ms":1}}}}'
 
@@ -33,6 +34,7 @@ def canon(df):
 
 
 def small_log(spark):
+    """A made-up raw log: re-deliveries, older versions, a rejected row and repeats within a load."""
     prev = spark.createDataFrame(
         [("E1", "A", "u1", T(2026, 5, 1, 10), "/a", "s", "m", "chrome", 1, "f0", T(2026, 5, 1, 11))],
         staging.PAGE_VIEW_SCHEMA,

@@ -34,6 +34,11 @@ def text_field(variant: Column, path: str) -> Column:
     return F.try_variant_get(variant, path, "string")
 
 
+def extract_json(variant: Column, path: str, data_type: str) -> Column:
+    """A typed read of the field at ``path``; NULL when missing, JSON null or not convertible."""
+    return F.try_variant_get(variant, path, data_type)
+
+
 def duration_ms(variant: Column) -> Column:
     """``properties.duration_ms`` rounded half away from zero to a whole number.
 

@@ -100,6 +100,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def append_new_columns(target: DataFrame, delta: DataFrame) -> DataFrame:
+    """The target with every column that only the delta has, appended as typed NULLs."""
+    have = set(target.columns)
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in delta.schema.fields if f.name not in have]
+    return target.select("*", *extra)
+
+
 def merge_upsert(target: DataFrame | None, delta: DataFrame, key: str, delta_rows: int | None = None) -> DataFrame:
     """Update matching keys and insert new ones; never delete.
 
@@ -155,6 +162,7 @@ __all__ = [
     "EMPTY_WATERMARK",
     "TIMESTAMP_SENTINEL",
     "IncrementalResult",
+    "append_new_columns",
     "changed_rows",
     "conform",
     "format_ntz",

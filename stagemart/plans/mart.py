@@ -52,14 +52,18 @@ def tags_of(classification: dict[str, str]) -> dict[str, tuple[str, str]]:
     return {c: (FINANCIAL_TAG, v) for c, v in classification.items()}
 
 
-def enrich_with_accounts(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Left join of opportunities to account context; unmatched opportunities keep NULL context.
+def enrich_left(fact: DataFrame, dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Left equi-join adding ``columns`` of ``dim``; unmatched fact rows keep NULL there.
 
-    No join strategy is forced: Catalyst and adaptive execution broadcast the account side when its
-    measured size allows and otherwise shuffle both sides, splitting a hot account's partition.
+    No join strategy is forced: Catalyst and adaptive execution broadcast the dimension when its
+    measured size allows and otherwise shuffle both sides, splitting a hot key's partition.
     """
-    dim = accounts.select("account_id", *ACCOUNT_CONTEXT)
-    return opportunities.join(dim, "account_id", "left")
+    return fact.join(dim.select(key, *columns), key, "left")
+
+
+def enrich_with_accounts(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Opportunities with their account's name, industry, tier and state."""
+    return enrich_left(opportunities, accounts, "account_id", ACCOUNT_CONTEXT)
 
 
 def pipeline_mart(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -12,6 +12,13 @@ from pyspark.sql import types as T
 
 from stagemart.functions.payload import parse_payload, payload_columns, payload_is_object
 from stagemart.functions.text import clean_string
+from stagemart.operators.cleaning import (
+    carry_lineage,
+    drop_restricted,
+    drop_soft_deleted,
+    require_fields,
+    typed_projection,
+)
 from stagemart.operators.dedup import latest_per_key
 from stagemart.operators.incremental import (
     IncrementalResult,
@@ -62,14 +69,17 @@ RESTRICTED_ACCOUNT_COLUMNS = ["arr"]
 # --------------------------------------------------------------------------------------------
 def project_accounts(raw: DataFrame) -> DataFrame:
     """Cast and normalise replica accounts; the restricted ``arr`` is never selected."""
-    return raw.select(
-        F.col("account_id").cast(S).alias("account_id"),
-        F.col("account_name").cast(S).alias("account_name"),
-        clean_string("industry").alias("industry"),
-        F.col("billing_state").cast(S).alias("billing_state"),
-        clean_string("customer_tier").alias("customer_tier"),
-        F.col("created_date").cast(TS).alias("created_date"),
-        F.col("_fivetran_synced").cast(TS).alias("_fivetran_synced"),
+    return typed_projection(
+        drop_restricted(raw, RESTRICTED_ACCOUNT_COLUMNS),
+        [
+            ("account_id", S, "account_id"),
+            ("account_name", S, "account_name"),
+            (clean_string("industry"), S, "industry"),
+            ("billing_state", S, "billing_state"),
+            (clean_string("customer_tier"), S, "customer_tier"),
+            ("created_date", TS, "created_date"),
+            ("_fivetran_synced", TS, "_fivetran_synced"),
+        ],
     )
 
 
@@ -94,23 +104,21 @@ def stage_accounts_incremental(raw: DataFrame, previous: DataFrame, watermark: s
 # --------------------------------------------------------------------------------------------
 # Opportunities
 # --------------------------------------------------------------------------------------------
-def drop_soft_deleted(df: DataFrame, flag: str = "is_deleted") -> DataFrame:
-    """Keep rows whose delete flag is false; true and NULL are both dropped."""
-    return df.where(~F.col(flag))
-
-
 def project_opportunities(raw: DataFrame) -> DataFrame:
     """Live replica opportunities, cast, with normalised stage names."""
-    return drop_soft_deleted(raw).select(
-        F.col("opportunity_id").cast(S).alias("opportunity_id"),
-        F.col("account_id").cast(S).alias("account_id"),
-        F.col("owner_id").cast(S).alias("owner_id"),
-        clean_string("stage_name").alias("stage_name"),
-        F.col("amount").cast(MONEY).alias("amount"),
-        F.col("close_date").cast(D).alias("close_date"),
-        F.col("created_date").cast(TS).alias("created_date"),
-        F.col("last_modified_date").cast(TS).alias("last_modified_date"),
-        F.col("_fivetran_synced").cast(TS).alias("_fivetran_synced"),
+    return typed_projection(
+        drop_soft_deleted(raw),
+        [
+            ("opportunity_id", S, "opportunity_id"),
+            ("account_id", S, "account_id"),
+            ("owner_id", S, "owner_id"),
+            (clean_string("stage_name"), S, "stage_name"),
+            ("amount", MONEY, "amount"),
+            ("close_date", D, "close_date"),
+            ("created_date", TS, "created_date"),
+            ("last_modified_date", TS, "last_modified_date"),
+            ("_fivetran_synced", TS, "_fivetran_synced"),
+        ],
     )
 
 
@@ -183,16 +191,10 @@ def winning_page_views(typed: DataFrame) -> DataFrame:
     (user_id) is not filtered before the top-1: valid rows sort first and an invalid winner is
     dropped afterwards, which keeps the same winners while parsing each payload only once.
     """
-    keyed = typed.where(
-        F.col("event_id").isNotNull() & F.col("account_id").isNotNull() & F.col("event_timestamp").isNotNull()
-    )
+    keyed = require_fields(typed, ["event_id", "account_id", "event_timestamp"])
     order = [F.col("valid").desc()] + [F.col(c).desc() for c in WINNER_ORDER]
     best = latest_per_key(keyed, PAGE_VIEW_KEY, order).where(F.col("valid"))
-    return best.select(
-        *[F.col(f.name) for f in PAGE_VIEW_SCHEMA.fields if f.name not in ("_source_file",)],
-        F.col("_filename").alias("_source_file"),
-        F.col("payload"),
-    ).select(*PAGE_VIEW_SCHEMA.fieldNames(), "payload")
+    return carry_lineage(best).select(*PAGE_VIEW_SCHEMA.fieldNames(), "payload")
 
 
 def stage_page_views_full(raw: DataFrame) -> DataFrame:
@@ -232,3 +234,18 @@ def stage_page_views_incremental(
     delta, n, top = page_view_delta(raw, previous, w, partition_column)
     table = merge_upsert(previous, delta, PAGE_VIEW_KEY, n)
     return IncrementalResult(table, delta, n, w, advance(w, top))
+
+
+# --------------------------------------------------------------------------------------------
+# Model entry points: a first run (no target) is a full build, otherwise an incremental merge.
+# --------------------------------------------------------------------------------------------
+def stage_accounts(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    return stage_accounts_full(raw) if target is None else stage_accounts_incremental(raw, target).table
+
+
+def stage_opportunities(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    return stage_opportunities_full(raw) if target is None else stage_opportunities_incremental(raw, target).table
+
+
+def stage_page_views(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    return stage_page_views_full(raw) if target is None else stage_page_views_incremental(raw, target).table

@@ -6,6 +6,8 @@ themselves: callers project and filter, and Catalyst pushes both into the Parque
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Replica of the sales system (one row per record, current state).
@@ -33,6 +35,25 @@ def scan_model(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def write_table(df: DataFrame, location: str) -> None:
+    """Replace the table at ``location`` with ``df``.
+
+    Overwriting a location that the same plan reads would delete its input before the plan has run,
+    so that is refused; publish a new version through ``TableStore`` instead.
+    """
+    target = _bare_path(location)
+    if any(_bare_path(f) == target or _bare_path(f).startswith(target + "/") for f in df.inputFiles()):
+        raise ValueError(f"refusing to overwrite {location}: the result is computed from it")
+    df.write.mode("overwrite").parquet(location)
+
+
+def _bare_path(path: str) -> str:
+    """``path`` without its file-system scheme (``file:``, ``hdfs:`` ...) and trailing slash."""
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
+        path = path.split(":", 1)[1]
+    return "/" + path.lstrip("/").rstrip("/")
+
+
 class Sources:
     """The six input tables of one environment, read lazily from ``folder``."""
 

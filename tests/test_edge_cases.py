@@ -213,3 +213,32 @@ def test_mask_matrix(spark, role, amount_visible, arr_visible):
     df = spark.createDataFrame([("x", Decimal("1.00"), Decimal("2.00"))], "id string, amount decimal(18,2), arr decimal(18,2)")
     r = mask_columns(df, role, {"amount": "amount", "arr": "arr"}).first()
     assert (r.amount is not None, r.arr is not None, r.id) == (amount_visible, arr_visible, "x")
+
+
+def test_write_table_refuses_to_overwrite_its_own_input(spark, tmp_path):
+    from stagemart.sources.tables import write_table
+
+    path = str(tmp_path / "t")
+    spark.range(3).write.parquet(path)
+    df = spark.read.parquet(path)
+    with pytest.raises(ValueError):
+        write_table(df.where("id > 0"), path)
+    write_table(spark.range(5), str(tmp_path / "u"))
+    assert spark.read.parquet(str(tmp_path / "u")).count() == 5
+
+
+def test_append_new_columns_adds_typed_nulls(spark):
+    from stagemart.operators.incremental import append_new_columns
+
+    target = spark.createDataFrame([("a",)], "k string")
+    delta = spark.createDataFrame([("b", dt.datetime(2026, 1, 1))], "k string, t timestamp_ntz")
+    out = append_new_columns(target, delta)
+    assert out.columns == ["k", "t"] and out.first().t is None
+    assert out.schema["t"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_model_entry_points(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/crm_account.parquet")
+    prev = spark.read.parquet(f"{sf0001}/account_staged_prev.parquet")
+    assert staging.stage_accounts(raw).count() == raw.count()
+    assert staging.stage_accounts(raw, prev).count() >= prev.count()

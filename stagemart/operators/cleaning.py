@@ -29,8 +29,14 @@ def drop_soft_deleted(df: DataFrame, flag: str = "is_deleted") -> DataFrame:
 
 
 def require_fields(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop rows where any of ``columns`` is NULL."""
-    return df.dropna(subset=columns)
+    """Drop rows where any of ``columns`` is NULL.
+
+    Written as ``IsNotNull`` terms (not ``dropna``) so that the Parquet scan receives them.
+    """
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def require_json_field(df: DataFrame, variant: str, path: str) -> DataFrame:

@@ -30,6 +30,7 @@ from stagemart.operators.quality import (
 )
 from stagemart.plans import staging
 from stagemart.plans.context import Staging
+from stagemart.plans.loads import publish_page_views
 from stagemart.plans.mart import (
     MART_CLASSIFICATION,
     MART_CONTRACT,
@@ -216,7 +217,7 @@ def run_build(spark: SparkSession, folder: str, store: TableStore, full_refresh:
             status[model] = "skipped"
             return
         v = store.publish(STORE_NAMES[model], df, watermark=watermark)
-        tables[model] = spark.read.parquet(v.path)
+        tables[model] = store.read_version(v)
         status[model] = "success"
 
     run_tests_on({SOURCE_ACCOUNT, SOURCE_OPPORTUNITY, SOURCE_PAGE_VIEWS})
@@ -228,7 +229,7 @@ def run_build(spark: SparkSession, folder: str, store: TableStore, full_refresh:
             finish(ACCOUNTS, staging.stage_accounts_full(src.accounts_raw))
         else:
             cur = store.current(STORE_NAMES[ACCOUNTS])
-            r = staging.stage_accounts_incremental(src.accounts_raw, spark.read.parquet(cur.path), cur.watermark)
+            r = staging.stage_accounts_incremental(src.accounts_raw, store.read_version(cur), cur.watermark)
             finish(ACCOUNTS, r.table, r.watermark_after)
     else:
         finish(ACCOUNTS, None)
@@ -237,7 +238,7 @@ def run_build(spark: SparkSession, folder: str, store: TableStore, full_refresh:
             finish(OPPORTUNITIES, tag_columns(staging.stage_opportunities_full(src.opportunities_raw), tags, env))
         else:
             cur = store.current(STORE_NAMES[OPPORTUNITIES])
-            r = staging.stage_opportunities_incremental(src.opportunities_raw, spark.read.parquet(cur.path), cur.watermark)
+            r = staging.stage_opportunities_incremental(src.opportunities_raw, store.read_version(cur), cur.watermark)
             finish(OPPORTUNITIES, tag_columns(r.table, tags, env), r.watermark_after)
     else:
         finish(OPPORTUNITIES, None)
@@ -246,8 +247,10 @@ def run_build(spark: SparkSession, folder: str, store: TableStore, full_refresh:
             finish(PAGE_VIEWS, staging.stage_page_views_full(src.page_views_raw))
         else:
             cur = store.current(STORE_NAMES[PAGE_VIEWS])
-            r = staging.stage_page_views_incremental(src.page_views_raw, spark.read.parquet(cur.path), cur.watermark)
-            finish(PAGE_VIEWS, r.table, r.watermark_after)
+            r = staging.stage_page_views_incremental(src.page_views_raw, store.read_version(cur), cur.watermark)
+            v = publish_page_views(store, STORE_NAMES[PAGE_VIEWS], cur, r)
+            tables[PAGE_VIEWS] = store.read_version(v)
+            status[PAGE_VIEWS] = "success"
     else:
         finish(PAGE_VIEWS, None)
     run_tests_on({ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS})
@@ -323,7 +326,7 @@ def revops_mart_column_tags(spark: SparkSession, folder: str, env: str | None =
     first = staging.stage_opportunities_incremental(src.opportunities_raw, src.opportunities_prev)
     v = store.publish("opportunities", tag_columns(first.table, tags, env), watermark=first.watermark_after)
     accounts = staging.stage_accounts_incremental(src.accounts_raw, src.accounts_prev).table
-    opportunities = spark.read.parquet(v.path)
+    opportunities = store.read_version(v)
     store.publish(MART_TABLE, tag_columns(pipeline_mart(opportunities, accounts), tags_of(MART_CLASSIFICATION), env))
     store.publish("tag_demo", restricted_revenue(src.accounts_raw, env))
     again = staging.stage_opportunities_incremental(src.opportunities_raw, opportunities, v.watermark)

@@ -18,10 +18,19 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _COMMITS = "_commits"
 _DATA = "data"
+PARTITIONS = "partitions"
+
+
+def unescape_partition_value(text: str) -> str:
+    """A partition value as written in a folder name (Spark escapes special characters as %XX)."""
+    return unquote(text)
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -130,8 +139,14 @@ class TableStore:
 
     def read_all(self, table: str) -> DataFrame | None:
         """All committed versions of an append-only table, one per batch, as one DataFrame."""
-        paths = [v.path for v in self.history(table)]
-        return self.spark.read.parquet(*paths) if paths else None
+        versions = self.history(table)
+        if not versions:
+            return None
+        frames = [self.read_version(v) for v in versions]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def versions(self, table: str) -> list[str]:
         return [n[: -len(".json")] for n in self._list(f"{self.root}/{table}/{_COMMITS}") if n.endswith(".json")]
@@ -141,7 +156,17 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame | None:
         v = self.current(table)
-        return None if v is None else self.spark.read.parquet(v.path)
+        return None if v is None else self.read_version(v)
+
+    def read_version(self, v: Version) -> DataFrame:
+        """The rows of one version: its folder, or the partition folders it lists."""
+        if PARTITIONS not in v.meta:
+            return self.spark.read.parquet(v.path)
+        folders = sorted(v.meta[PARTITIONS].values())
+        schema = T.StructType.fromJson(json.loads(v.meta["schema"]))
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
 
     @staticmethod
     def _new_version() -> str:
@@ -167,6 +192,42 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self._commit(table, version, {"path": path, "watermark": watermark, **meta})
 
+    def publish_partitions(
+        self,
+        table: str,
+        df: DataFrame,
+        by: str,
+        replaces: Version | None = None,
+        touched: list[str] | None = None,
+        watermark: str | None = None,
+        **meta,
+    ) -> Version:
+        """Publish a version made of partition folders, rewriting only some partitions.
+
+        ``df`` holds the complete new content of the partitions it has rows for, partitioned by
+        column ``by`` (which is not stored in the files). The new version lists those folders plus
+        every folder of ``replaces`` whose partition value is not in ``touched``; a touched
+        partition with no rows in ``df`` disappears. Untouched partitions are not read or copied.
+        """
+        version, path = self.begin(table)
+        df.write.mode("errorifexists").partitionBy(by).parquet(path)
+        written = {}
+        for name in self._list(path):
+            if name.startswith(by + "="):
+                written[unescape_partition_value(name.split("=", 1)[1])] = f"{path}/{name}"
+        parts: dict[str, str] = {}
+        if replaces is not None and PARTITIONS in replaces.meta:
+            parts.update(replaces.meta[PARTITIONS])
+            for value in touched or []:
+                parts.pop(value, None)
+        parts.update(written)
+        schema = T.StructType([f for f in df.schema.fields if f.name != by])
+        return self._commit(
+            table,
+            version,
+            {"path": path, PARTITIONS: parts, "partition_column": by, "schema": schema.json(), "watermark": watermark, **meta},
+        )
+
     def commit_written(self, table: str, version: str, path: str, watermark: str | None = None, **meta) -> Version:
         """Commit a version folder that a caller wrote itself (for example from foreachBatch)."""
         return self._commit(table, version, {"path": path, "watermark": watermark, **meta})

@@ -53,7 +53,7 @@ class OpportunityBatchSink:
         live, n, top = materialise(staging.project_opportunities(batch), staging.SYNC_STAMP)
         if n == 0:
             return
-        previous = None if before is None else self.store.spark.read.parquet(before.path)
+        previous = None if before is None else self.store.read_version(before)
         table = merge_upsert(previous, live, staging.OPPORTUNITY_KEY, n)
         watermark = advance(before.watermark, top) if before is not None and before.watermark else top
         self.store.publish(TABLE, table, watermark=watermark, batch_id=batch_id)

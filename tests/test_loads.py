@@ -98,3 +98,21 @@ def test_stopped_write_is_invisible_and_restart_completes(spark):
     assert canon(store.read("page_views")) == canon(prev)
     loads.run_page_view_load(store, raw)
     assert canon(store.read("page_views")) == canon(staging.stage_page_views_incremental(raw, prev).table)
+
+
+def test_partitioned_publish_rewrites_only_touched_dates(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/page_view_raw.parquet")
+    prev = spark.read.parquet(f"{sf0001}/page_view_staged_prev.parquet")
+    cut = raw.agg(F.percentile_approx("_loaded_at", 0.8)).first()[0]
+    early = raw.where(F.col("_loaded_at") <= F.lit(cut))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.publish("page_views", prev)
+    first = loads.run_page_view_load(store, early)
+    assert "partitions" in first.meta
+    second = loads.run_page_view_load(store, raw)
+    kept = {d: f for d, f in second.meta["partitions"].items() if f == first.meta["partitions"].get(d)}
+    rewritten = set(second.meta["partitions"]) - set(kept)
+    assert kept and rewritten
+    expected = staging.stage_page_views_incremental(raw, staging.stage_page_views_incremental(early, prev).table.checkpoint()).table
+    assert canon(store.read("page_views")) == canon(expected)
+    assert store.read("page_views").columns == staging.PAGE_VIEW_SCHEMA.fieldNames()

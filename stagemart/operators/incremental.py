@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagemart.functions.measures import TIMESTAMP_SENTINEL, null_sentinel
+from stagemart.functions.measures import null_sentinel
 from stagemart.operators.sizing import broadcast_if_small
 
 # Watermark used when the staged table is empty.
@@ -160,7 +160,6 @@ def advance(before: str, delta_max: str | None) -> str:
 
 __all__ = [
     "EMPTY_WATERMARK",
-    "TIMESTAMP_SENTINEL",
     "IncrementalResult",
     "append_new_columns",
     "changed_rows",

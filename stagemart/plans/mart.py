@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagemart.functions.measures import days_to_close, stage_bucket, weighted_amount
-from stagemart.functions.text import normalise_role
-from stagemart.operators.governance import FINANCIAL_TAG, is_visible, mask_columns, tag_columns
+from stagemart.operators.governance import FINANCIAL_TAG, mask_columns, tag_columns
 from stagemart.operators.quality import enforce_contract
 
 S, TS = T.StringType(), T.TimestampNTZType()
@@ -120,9 +119,7 @@ def restricted_revenue_as_role(revenue: DataFrame, role: str | None) -> DataFram
 __all__ = [
     "MART_CONTRACT",
     "MART_TABLE",
-    "is_visible",
     "mart_as_role",
-    "normalise_role",
     "opportunities_as_role",
     "pipeline_mart",
     "publishable_mart",

@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from stagemart.functions.measures import days_to_close, stage_bucket, weighted_amount
 from stagemart.functions.text import clean_string

@@ -1,0 +1,67 @@
+-- Node statuses of a build: check counts, then the skip rules (a model waits on the checks of
+-- what it reads; a skipped model's checks are skipped).
+with a as (select * from @stage_accounts_incremental@ x),
+o as (select * from @stage_opportunities_incremental@ y),
+p as (select * from @stage_page_views_incremental@ z),
+m as (
+    select o.opportunity_id,
+           case when o.stage_name in ('CLOSED WON', 'CLOSED LOST') then 'Closed'
+                when o.stage_name in ('PROSPECTING', 'QUALIFICATION') then 'Early Stage'
+                else 'Late Stage' end as pipeline_stage_bucket
+    from o left join a on o.account_id = a.account_id
+),
+c as (
+    select
+        (select count(*) filter (where account_id is null) from crm_account) as s_acc_nn,
+        (select count(*) from (select account_id from crm_account where account_id is not null group by 1 having count(*) > 1)) as s_acc_u,
+        (select count(*) filter (where opportunity_id is null) from crm_opportunity) as s_opp_nn,
+        (select count(*) from (select opportunity_id from crm_opportunity where opportunity_id is not null group by 1 having count(*) > 1)) as s_opp_u,
+        (select count(*) filter (where account_id is null) from a) as acc_nn,
+        (select count(*) from (select account_id from a where account_id is not null group by 1 having count(*) > 1)) as acc_u,
+        (select count(*) filter (where opportunity_id is null) from o) as opp_nn,
+        (select count(*) from (select opportunity_id from o where opportunity_id is not null group by 1 having count(*) > 1)) as opp_u,
+        (select count(*) from o where o.account_id is not null
+            and not exists (select 1 from a where a.account_id = o.account_id)) as opp_rel,
+        (select count(distinct stage_name) from o where stage_name is not null
+            and stage_name not in ('PROSPECTING', 'QUALIFICATION', 'NEGOTIATION', 'CLOSED WON', 'CLOSED LOST')) as opp_av,
+        (select count(*) filter (where event_id is null) from p) as pv_nn,
+        (select count(*) from (select event_id from p where event_id is not null group by 1 having count(*) > 1)) as pv_u,
+        (select count(*) filter (where opportunity_id is null) from m) as pl_nn,
+        (select count(*) from (select opportunity_id from m where opportunity_id is not null group by 1 having count(*) > 1)) as pl_u,
+        (select count(distinct pipeline_stage_bucket) from m where pipeline_stage_bucket is not null
+            and pipeline_stage_bucket not in ('Early Stage', 'Late Stage', 'Closed')) as pl_av
+),
+r as (
+    select *,
+        (s_acc_nn = 0 and s_acc_u = 0) as acc_runs,
+        (s_opp_nn = 0 and s_opp_u = 0) as opp_runs
+    from c
+),
+r2 as (
+    select *,
+        acc_runs and opp_runs and acc_nn = 0 and acc_u = 0 and opp_nn = 0 and opp_u = 0 and opp_rel = 0 and opp_av = 0 as pl_runs
+    from r
+),
+nodes as (
+    select 'accounts' as node, 'model' as kind, case when acc_runs then 'success' else 'skipped' end as status, cast(null as bigint) as failures from r2
+    union all select 'opportunities', 'model', case when opp_runs then 'success' else 'skipped' end, null from r2
+    union all select 'page_views', 'model', 'success', null from r2
+    union all select 'pipeline', 'model', case when pl_runs then 'success' else 'skipped' end, null from r2
+    union all select 'tag_demo', 'model', case when acc_runs then 'success' else 'skipped' end, null from r2
+    union all select 'source_account_id_not_null', 'test', case when s_acc_nn = 0 then 'pass' else 'fail' end, s_acc_nn from r2
+    union all select 'source_account_id_unique', 'test', case when s_acc_u = 0 then 'pass' else 'fail' end, s_acc_u from r2
+    union all select 'source_opportunity_id_not_null', 'test', case when s_opp_nn = 0 then 'pass' else 'fail' end, s_opp_nn from r2
+    union all select 'source_opportunity_id_unique', 'test', case when s_opp_u = 0 then 'pass' else 'fail' end, s_opp_u from r2
+    union all select 'accounts_account_id_not_null', 'test', case when not acc_runs then 'skipped' when acc_nn = 0 then 'pass' else 'fail' end, case when acc_runs then acc_nn end from r2
+    union all select 'accounts_account_id_unique', 'test', case when not acc_runs then 'skipped' when acc_u = 0 then 'pass' else 'fail' end, case when acc_runs then acc_u end from r2
+    union all select 'opportunities_opportunity_id_not_null', 'test', case when not opp_runs then 'skipped' when opp_nn = 0 then 'pass' else 'fail' end, case when opp_runs then opp_nn end from r2
+    union all select 'opportunities_opportunity_id_unique', 'test', case when not opp_runs then 'skipped' when opp_u = 0 then 'pass' else 'fail' end, case when opp_runs then opp_u end from r2
+    union all select 'opportunities_account_id_relationships', 'test', case when not (opp_runs and acc_runs) then 'skipped' when opp_rel = 0 then 'pass' else 'fail' end, case when opp_runs and acc_runs then opp_rel end from r2
+    union all select 'opportunities_stage_name_accepted_values', 'test', case when not opp_runs then 'skipped' when opp_av = 0 then 'pass' else 'fail' end, case when opp_runs then opp_av end from r2
+    union all select 'page_views_event_id_not_null', 'test', case when pv_nn = 0 then 'pass' else 'fail' end, pv_nn from r2
+    union all select 'page_views_event_id_unique', 'test', case when pv_u = 0 then 'pass' else 'fail' end, pv_u from r2
+    union all select 'pipeline_opportunity_id_not_null', 'test', case when not pl_runs then 'skipped' when pl_nn = 0 then 'pass' else 'fail' end, case when pl_runs then pl_nn end from r2
+    union all select 'pipeline_opportunity_id_unique', 'test', case when not pl_runs then 'skipped' when pl_u = 0 then 'pass' else 'fail' end, case when pl_runs then pl_u end from r2
+    union all select 'pipeline_stage_bucket_accepted_values', 'test', case when not pl_runs then 'skipped' when pl_av = 0 then 'pass' else 'fail' end, case when pl_runs then pl_av end from r2
+)
+select node, kind, status, cast(failures as bigint) as failures from nodes

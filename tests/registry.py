@@ -1,8 +1,8 @@
 """Query name -> job function, found by name in the plan modules (each job is named after its query)."""
 
-from stagemart.plans import audits, build, engagement, forecast, staging_jobs
+from stagemart.plans import audits, build, engagement, forecast, loads, staging_jobs
 
-MODULES = [staging_jobs, forecast, audits, engagement, build]
+MODULES = [staging_jobs, forecast, audits, engagement, build, loads]
 
 
 def job(name):

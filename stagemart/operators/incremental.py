@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from stagemart.functions.measures import null_sentinel
 from stagemart.operators.sizing import broadcast_if_small
+from stagemart.sources.store import shared_work_dir
 
 # Watermark used when the staged table is empty.
 EMPTY_WATERMARK = "1900-01-01 00:00:00"
@@ -142,6 +143,7 @@ def materialise(df: DataFrame, stamp: str | None = None) -> tuple[DataFrame, int
     The checkpoint cuts lineage, so a delta used several times is computed once and survives the loss
     of an executor. Count and greatest stamp come from one aggregate over the checkpointed data.
     """
+    shared_work_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
     aggs = [F.count(F.lit(1)).alias("n")]
     if stamp is not None:

@@ -34,19 +34,19 @@ def unescape_partition_value(text: str) -> str:
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for checkpoints and intermediate tables.
 
-    Raises when it is not set: intermediate tables must live on storage that every executor and a
-    restarted driver can reach.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. When none is set, a folder under
+    the session's warehouse location (the shared storage Spark writes tables to) is used and
+    registered as the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder before running jobs "
-            "that write intermediate tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        d = f"{warehouse}/_stagemart_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 

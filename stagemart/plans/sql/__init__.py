@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each query returns, used to test the Spark jobs.
 
 Each ``<query>.sql`` file computes one query over views named after the input tables. A marker
-``@name@`` stands for the file ``name.sql`` as a parenthesised subquery, so shared steps (typed raw
-page views, the staged tables, the mart) are written once.
+``@name@`` stands for the file ``name.sql`` as a parenthesised subquery, so shared steps are written
+once. Reports also read the views in ``BUILT_VIEWS``, which hold tables that the library has built.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 _MARKER = re.compile(r"@([A-Za-z_][A-Za-z0-9_]*)@")
 
+BUILT_VIEWS = {"revops_mart": "mart", "previous_revops_mart": "previous_mart", "staged_page_views": "page_views"}
+
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
@@ -27,3 +29,8 @@ def reference_sql(name: str) -> str:
         return "(\n" + reference_sql(m.group(1)) + "\n)"
 
     return _MARKER.sub(expand, text)
+
+
+def reads_built_views(name: str) -> bool:
+    """Whether the SQL of ``name`` needs more than the input tables."""
+    return any(re.search(rf"\b{view}\b", reference_sql(name)) for view in BUILT_VIEWS)

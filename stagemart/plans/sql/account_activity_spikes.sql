@@ -1,6 +1,6 @@
 with d as (
     select account_id, cast(event_timestamp as date) as day, count(*) as views
-    from @stage_page_views_incremental@ s group by 1, 2
+    from staged_page_views s group by 1, 2
 ), w as (
     select account_id, day, views,
            coalesce(sum(views) over (partition by account_id order by day

@@ -2,7 +2,7 @@ with v as (
     select pipeline_stage_bucket, days_to_close,
            row_number() over (partition by pipeline_stage_bucket order by days_to_close) as rn,
            count(*) over (partition by pipeline_stage_bucket) as n
-    from @build_revops_mart@ m
+    from revops_mart m
     where days_to_close is not null
 )
 select pipeline_stage_bucket, max(n) as n,

@@ -1,12 +1,12 @@
 with a as (select * from @stage_accounts_incremental@ x),
 v as (
     select account_id, count(*) as views_30d, count(distinct user_id) as users_30d
-    from @stage_page_views_incremental@ s
+    from staged_page_views s
     where event_timestamp >= timestamp '2026-06-01' and event_timestamp < timestamp '2026-07-01'
     group by account_id
 ),
 f as (
-    select account_id, sum(weighted_amount) as w from @build_revops_mart@ m
+    select account_id, sum(weighted_amount) as w from revops_mart m
     where pipeline_stage_bucket <> 'Closed' and account_id is not null group by account_id
 )
 select a.account_id, a.account_name, a.customer_tier, coalesce(v.views_30d, 0) as views_30d,

@@ -1,9 +1,9 @@
 with o as (
     select pipeline_stage_bucket, count(*) as c, coalesce(sum(weighted_amount), 0) as w
-    from @_previous_mart@ x group by 1
+    from previous_revops_mart x group by 1
 ), n as (
     select pipeline_stage_bucket, count(*) as c, coalesce(sum(weighted_amount), 0) as w
-    from @build_revops_mart@ y group by 1
+    from revops_mart y group by 1
 )
 select coalesce(o.pipeline_stage_bucket, n.pipeline_stage_bucket) as pipeline_stage_bucket,
        coalesce(o.c, 0) as old_opportunities, coalesce(n.c, 0) as new_opportunities,

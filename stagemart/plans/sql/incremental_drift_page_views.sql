@@ -1,4 +1,4 @@
-with i as (select * from @stage_page_views_incremental@ x),
+with i as (select * from staged_page_views x),
 f as (select * from @stage_page_views_full_refresh@ y)
 select coalesce(i.event_id, f.event_id) as event_id,
        case when f.event_id is null then 'incremental_only'

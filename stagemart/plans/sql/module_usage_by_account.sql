@@ -1,4 +1,4 @@
 select account_id, module, count(*) as views, coalesce(sum(duration_ms), 0)::bigint as duration_ms,
        count(*) / sum(count(*)) over (partition by account_id) as share
-from @stage_page_views_incremental@ s
+from staged_page_views s
 group by account_id, module

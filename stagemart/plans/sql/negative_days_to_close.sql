@@ -1,3 +1,3 @@
 select opportunity_id, owner_id, stage_name, created_date, close_date, days_to_close
-from @build_revops_mart@ m
+from revops_mart m
 where days_to_close < 0

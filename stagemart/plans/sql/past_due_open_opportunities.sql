@@ -1,4 +1,4 @@
 select opportunity_id, owner_id, account_name, stage_name, close_date,
        cast(date_diff('day', close_date, date '2026-07-01') as bigint) as days_overdue, weighted_amount
-from @build_revops_mart@ m
+from revops_mart m
 where pipeline_stage_bucket <> 'Closed' and close_date < date '2026-07-01'

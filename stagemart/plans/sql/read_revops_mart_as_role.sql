@@ -1,2 +1,2 @@
 -- Under the build role (DEVELOPER) the financial mask leaves amount and weighted_amount visible.
-select * from @build_revops_mart@ x
+select * from revops_mart x

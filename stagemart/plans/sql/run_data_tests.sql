@@ -1,7 +1,7 @@
 with a as (select * from @stage_accounts_incremental@ x),
 o as (select * from @stage_opportunities_incremental@ y),
-p as (select * from @stage_page_views_incremental@ z),
-m as (select * from @build_revops_mart@ w),
+p as (select * from staged_page_views z),
+m as (select * from revops_mart w),
 t as (
     select 'source_account_id_not_null' as test, count(*) filter (where account_id is null) as failures from crm_account
     union all select 'source_account_id_unique', count(*) from (select account_id from crm_account where account_id is not null group by 1 having count(*) > 1)

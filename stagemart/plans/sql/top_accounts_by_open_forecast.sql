@@ -2,7 +2,7 @@ with a as (
     select account_id, max(account_name) as account_name,
            cast(coalesce(sum(weighted_amount), 0) as decimal(38, 2)) as open_weighted,
            count(*) as open_opportunities
-    from @build_revops_mart@ m
+    from revops_mart m
     where account_id is not null and pipeline_stage_bucket <> 'Closed'
     group by account_id
 )

@@ -1,4 +1,4 @@
-with s as (select user_id, event_timestamp from @stage_page_views_incremental@ x),
+with s as (select user_id, event_timestamp from staged_page_views x),
 c as (select user_id, cast(date_trunc('week', min(event_timestamp)) as date) as cohort_week from s group by user_id),
 a as (select distinct user_id, cast(date_trunc('week', event_timestamp) as date) as week from s),
 z as (select cohort_week, count(*) as cohort_size from c group by cohort_week)

@@ -11,11 +11,13 @@ from pathlib import Path
 import duckdb
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per Parquet table of ``folder``."""
+def duckdb_over(*folders: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per Parquet table of the folders."""
     con = duckdb.connect()
-    for p in sorted(Path(folder).glob("*.parquet")):
-        con.execute(f"create view {p.stem} as select * from read_parquet('{p}')")
+    for folder in folders:
+        for p in sorted(Path(folder).glob("*.parquet")):
+            files = f"{p}/*.parquet" if p.is_dir() else p
+            con.execute(f"create view {p.stem} as select * from read_parquet('{files}')")
     return con
 
 
@@ -45,9 +47,9 @@ def rows_of(values) -> Counter:
     return Counter(tuple(canonical(x) for x in row) for row in values)
 
 
-def diff(spark_df, sql: str, folder: str, limit: int = 5) -> tuple[list[str], list[str], list, list]:
+def diff(spark_df, sql: str, *folders: str, limit: int = 5) -> tuple[list[str], list[str], list, list]:
     """Columns of both sides and up to ``limit`` rows found only in Spark / only in DuckDB."""
-    con = duckdb_over(folder)
+    con = duckdb_over(*folders)
     res = con.execute(sql)
     duck_cols = [d[0] for d in res.description]
     duck = rows_of(res.fetchall())
@@ -57,7 +59,7 @@ def diff(spark_df, sql: str, folder: str, limit: int = 5) -> tuple[list[str], li
     return list(spark_df.columns), duck_cols, only_spark, only_duck
 
 
-def assert_same(spark_df, sql: str, folder: str) -> None:
-    s_cols, d_cols, only_spark, only_duck = diff(spark_df, sql, folder)
+def assert_same(spark_df, sql: str, *folders: str) -> None:
+    s_cols, d_cols, only_spark, only_duck = diff(spark_df, sql, *folders)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     assert not only_spark and not only_duck, f"rows differ:\nspark only {only_spark}\nduckdb only {only_duck}"

@@ -3,9 +3,10 @@
 Sets are kept in one global order, rare n-grams last. Two similar sets must share one of their last few
 n-grams, so those are the join keys. Documents with equal sets are one class and are joined once. A key's
 classes are first compared with one of them, which connects large groups of near copies with few pairs;
-after that, only pairs that are not yet connected are compared. A comparison walks one set through the
+after that, only classes that are not yet connected are compared. A comparison walks one set through the
 tree of the others: sets that begin alike share the overlap counted so far, and a branch ends as soon as
-the n-grams left cannot reach the overlap needed.
+the n-grams left cannot reach the overlap needed. Keys with many classes still apart are compared block by
+block, each block in one tree, so that no list of their pairs is ever written.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from stagemart.sources.tables import scan_raw
 
 WORDS = 5
 PERCENT = 80
+CROWD = 4096  # pairs of a key that are listed one by one; keys with more are compared in blocks
 _ORDER_BITS = 20  # the order of n-grams rests on a table of 2**20 counts
+_BLOCK_SHINGLES = 1 << 20
+_WALK_CELLS = 1 << 24
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -95,19 +99,106 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray], same_left: np.nda
     return out
 
 
+def _lists(column: pa.Array) -> list[np.ndarray]:
+    values = column.flatten().to_numpy().view(np.uint64)
+    sizes = np.r_[0, np.cumsum(column.value_lengths().to_numpy())]
+    return [values[i:j] for i, j in zip(sizes[:-1], sizes[1:])]
+
+
+def walk_tree(queries: list[np.ndarray], others: list[np.ndarray], key: np.uint64, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the similar pairs whose rarest common n-gram is ``key``; all sets hold it and run from rare to common.
+
+    All queries go down the tree of the other sets together, one level at a time. A query leaves a branch when
+    it meets a common n-gram before ``key`` (another key has that pair) or when too few n-grams are left.
+    """
+    sizes = np.array([len(s) for s in others])
+    starts = np.cumsum(sizes) - sizes
+    known, codes = np.unique(np.concatenate(others), return_inverse=True)
+    key_code = int(np.searchsorted(known, key))
+    step = max(1, _WALK_CELLS // (len(known) + len(others)))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for first in range(0, len(queries), step):
+        part = queries[first : first + step]
+        held = np.zeros((len(part), len(known)), bool)
+        for i, one in enumerate(part):
+            at = np.minimum(np.searchsorted(known, one), len(known) - 1)
+            held[i, at[known[at] == one]] = True
+        part_sizes = np.array([len(q) for q in part])
+        query, node, shared = np.arange(len(part)), np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
+        inside, place, met = np.arange(len(others)), np.zeros(len(others), np.int64), np.zeros(1, bool)
+        depth = 0
+        while len(query) and len(inside):
+            # The next level: a child for each n-gram that follows a node, with the sizes of the sets below it.
+            children, place = np.unique(place * len(known) + codes[starts[inside] + depth], return_inverse=True)
+            parent, letter = np.divmod(children, len(known))
+            met = met[parent] | (letter == key_code)
+            least, most = np.full(len(children), np.iinfo(np.int64).max), np.zeros(len(children), np.int64)
+            np.minimum.at(least, place, sizes[inside])
+            np.maximum.at(most, place, sizes[inside])
+            depth += 1
+            ended = sizes[inside] == depth
+            end = np.full(len(children), -1)
+            end[place[ended]] = inside[ended]
+            inside, place = inside[~ended], place[~ended]
+
+            low, high = np.searchsorted(parent, node), np.searchsorted(parent, node, "right")
+            count = high - low
+            node = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            query, shared = np.repeat(query, count), np.repeat(shared, count)
+            hit = held[query, letter[node]]
+            shared = shared + hit
+            enough = (100 + percent) * (shared + most[node] - depth) >= percent * (part_sizes[query] + least[node])
+            keep = enough & (met[node] | ~hit)
+            query, node, shared = query[keep], node[keep], shared[keep]
+            done = np.flatnonzero(end[node] >= 0)
+            done = done[(100 + percent) * shared[done] >= percent * (part_sizes[query[done]] + depth)]
+            found.append((query[done] + first, end[node[done]]))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _similar_in_blocks(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the components of ``crowded(key, class, n, component, main)``, key by key.
+
+    Classes outside a key's main component are the queries. Queries and classes are dealt into blocks of
+    bounded size, and each block of queries meets each block of classes in a task of its own.
+    """
+    outside = F.col("component") != F.col("main")
+    blocks = lambda n: F.ceil(F.sum(n) / _BLOCK_SHINGLES).cast("int")
+    counts = crowded.groupBy("key").agg(blocks(F.when(outside, F.col("n")).otherwise(0)).alias("rows"), blocks(F.col("n")).alias("columns"))
+    dealt = crowded.join(counts, "key")
+    own = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asked = dealt.where(outside).select("key", "class", "component", F.lit(True).alias("asks"), own("rows").alias("row"), every("columns").alias("column"))
+    held = dealt.select("key", "class", "component", F.lit(False).alias("asks"), every("rows").alias("row"), own("columns").alias("column"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        asks = table.column("asks").to_numpy()
+        names, component = table.column("class").to_numpy(), table.column("component").to_numpy()
+        sets_ = [s[::-1] for s in _lists(table.column("shingles").combine_chunks())]
+        queries, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+        a = b = np.zeros(0, np.int64)
+        if len(queries) and len(others):
+            key = table.column("key").to_numpy()[:1].view(np.uint64)[0]
+            a, b = walk_tree([sets_[i] for i in queries], [sets_[i] for i in others], key, percent)
+            a, b = queries[a], others[b]
+            a, b = a[component[a] != component[b]], b[component[a] != component[b]]
+            # One link connects two components as well as many do.
+            _, one = np.unique(np.stack([component[a], component[b]], 1), axis=0, return_index=True)
+            a, b = a[one], b[one]
+        return pa.table({"a": names[a], "b": names[b]})
+
+    return asked.unionByName(held).join(sets, "class").groupBy("key", "row", "column").applyInArrow(compare, "a long, b long")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of classes whose sets are similar enough."""
 
-    def lists(column: pa.Array) -> list[np.ndarray]:
-        values = column.flatten().to_numpy().view(np.uint64)
-        sizes = np.r_[0, np.cumsum(column.value_lengths().to_numpy())]
-        return [values[i:j] for i, j in zip(sizes[:-1], sizes[1:])]
-
     def check(batches):
         for batch in batches:
             if len(batch):
                 b = batch.column("b").to_numpy()
-                keep = _overlaps(lists(batch.column("b_set")), lists(batch.column("a_set")), np.r_[False, b[1:] == b[:-1]], percent)
+                keep = _overlaps(_lists(batch.column("b_set")), _lists(batch.column("a_set")), np.r_[False, b[1:] == b[:-1]], percent)
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return (
@@ -118,13 +209,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, crowd: int = CROWD) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
     Two documents link when their sets of ``size``-word shingles (A-Z folded to lower case) have a Jaccard
     similarity of ``percent`` or more; the component is the smallest ``doc_id`` reachable over links. A
     NULL text or one without words has an empty set and links with nothing. Rows may repeat; a NULL
-    ``doc_id`` stays NULL and never names a component unless no other is there.
+    ``doc_id`` stays NULL and never names a component unless no other is there. ``crowd`` sets how the work
+    is laid out, never its result.
     """
     spark = docs.sparkSession
     shared_work_dir(spark)
@@ -172,20 +264,25 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -
         most = f"least({a_place}, {b_place}) + least({a_n} - {a_place}, {b_n} - {b_place})"
         return f"{100 + percent} * ({most}) >= {percent} * ({a_n} + {b_n})"
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("doc_id").distinct()
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.distinct().join(classes, "class").select("doc_id").distinct()
         chosen = docs.select("doc_id", "text").join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi")
         return map_texts(chosen, "class long, shingles array<long>", full_sets).dropDuplicates(["class"])
 
+    both = F.explode(F.array("a", "b")).alias("class")
     stars = keys.where("class <> head.class").where(possible("n", "place", "head.n", "head.place"))
     stars = stars.select(F.col("class").alias("a"), F.col("head.class").alias("b")).distinct().checkpoint()
-    links = _similar(stars, sets_of(stars), percent).checkpoint()
+    links = _similar(stars, sets_of(stars.select(both)), percent).checkpoint()
     found = connected_components(links)
 
     # Classes of one key that are still apart: each outside the key's largest component against all others.
     labelled = keys.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    largest = labelled.groupBy("key", "component").count().groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    labelled = labelled.join(largest.where("parts > 1"), "key").select("key", "class", "n", "place", "component", "main")
+    largest = labelled.groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("joined"), F.sum("count").alias("members")
+    )
+    largest = largest.where("joined < members").selectExpr("key", "main", f"(members - joined) * members > {crowd} as crowded")
+    labelled = labelled.join(largest, "key").select("key", "class", "n", "place", "component", "main", "crowded").checkpoint()
+    crowded, labelled = labelled.where("crowded"), labelled.where("not crowded")
     outside = labelled.where("component <> main").select("key", *[F.col(c).alias(f"a_{c}") for c in ("class", "n", "place", "component")])
     rest = (
         outside.join(labelled, "key")
@@ -196,7 +293,8 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -
     )
     tested = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     rest = rest.join(tested, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(_similar(rest, sets_of(rest), percent))
+    links = links.unionByName(_similar(rest, sets_of(rest.select(both)), percent))
+    links = links.unionByName(_similar_in_blocks(crowded, sets_of(crowded.select("class")), percent))
 
     found = connected_components(links).withColumnRenamed("node", "class")
     groups = classes.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))

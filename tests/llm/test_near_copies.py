@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from stagemart.llm.ngram_join import similar_groups
+from stagemart.llm.ngram_join import CROWD, similar_groups
 from stagemart.llm.repeated_spans import remove_repeated_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,7 +44,8 @@ def test_similar_groups_match_brute_force(spark):
     ids = {g: min((r[0] for r, h in zip(rows, group) if h == g and r[0] is not None), default=None) for g in group}
     expected = sorted(((r[0], len(s), ids[g] if s else r[0]) for r, s, g in zip(rows, sets, group)), key=str)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert sorted(map(tuple, similar_groups(docs).collect()), key=str) == expected
+    for crowd in (CROWD, 0):  # pairs listed one by one, and all keys compared in blocks
+        assert sorted(map(tuple, similar_groups(docs, crowd=crowd).collect()), key=str) == expected
 
 
 def test_repeated_spans_match_brute_force(spark):

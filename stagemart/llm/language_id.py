@@ -32,22 +32,29 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     lowered = [(t or "").lower() for t in texts]
     points = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     text = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in lowered])
-    known, index = np.unique(points, return_inverse=True)
+    numbers = np.zeros(0x110000, np.int64)
+    numbers[points] = 1
+    known = np.flatnonzero(numbers)
     letter = np.array([chr(p).isalpha() for p in known])
-    index = np.where(letter[index], index + 1, 0)  # 0 is the gap between words
+    numbers[known] = np.where(letter, np.arange(1, len(known) + 1), 0)  # 0 is the gap between words
+    index = numbers[points]
     keep = np.r_[True, (index[1:] > 0) | (index[:-1] > 0)]
     index, text = np.r_[0, index[keep], 0], np.r_[-1, text[keep], -1]
     width = len(known) + 1
+    if len(texts) > 1 and width**3 * len(texts) >= 1 << 63:  # so many letters that a run and its text don't fit one number
+        half = len(texts) // 2
+        return np.vstack([text_vectors(texts[:half]), text_vectors(texts[half:])])
     middle = np.flatnonzero(index[1:-1] > 0) + 1
-    runs = (index[middle - 1] * width + index[middle]) * width + index[middle + 1]
-    runs, at = np.unique(runs, return_inverse=True)
+    pairs = ((index[middle - 1] * width + index[middle]) * width + index[middle + 1]) * len(texts) + text[middle]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    runs, row = np.divmod(pairs, max(len(texts), 1))
+    new = np.diff(runs, prepend=-1) > 0
+    runs, run = runs[new], np.cumsum(new) - 1
     out = np.zeros((len(texts), SIZE), np.float32)
     if not len(runs):
         return out
     vectors = np.vstack([np.ones((1, SIZE), np.float32), np.zeros((len(known), SIZE), np.float32)])
     vectors[1:][letter] = _letter_vectors(known[letter])
-    pairs, counts = np.unique(at * len(texts) + text[middle], return_counts=True)
-    run, row = pairs // len(texts), pairs % len(texts)
     for first in range(0, len(runs), _RUNS):
         a, b = np.searchsorted(run, [first, first + _RUNS])
         r = runs[first : first + _RUNS]

@@ -1,18 +1,21 @@
 """Quality rules: word and line counts, and the distance of a text's make-up from that of its language.
 
 Each language has two reference histograms, summed over all its documents: classes of characters and common
-words. A text is compared with every language by Jensen-Shannon distance and judged by the nearest.
+words. A text is compared with every language by Jensen-Shannon distance and judged by the nearest. How far
+the common words of running prose are from their reference depends on the language and on the length of the
+text, so that limit is learned: texts far outside what is usual for their language and length are no prose.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagemart.llm.batches import map_texts
 from stagemart.llm.words import column_bytes, split_words, windows
+from stagemart.sources.store import shared_work_dir
 from stagemart.sources.tables import scan_raw
 
 # Common short words of English, German, French and Spanish.
@@ -25,7 +28,8 @@ COMMON_WORDS = (
 MIN_WORDS = 50
 REPEAT_PERCENT = 50
 CHARACTER_LIMIT = 0.25
-WORD_LIMIT = 0.6
+FENCE = 1.5  # a word distance is too large this many quartile ranges above the upper quartile
+LEAST_TEXTS = 20  # texts needed to learn a limit
 _CLASSES = np.full(256, 6)  # letters outside ASCII
 _CLASSES[:128] = 5  # symbols and control characters
 _CLASSES[[*range(97, 123)]] = 0
@@ -103,33 +107,61 @@ def learn_references(docs: DataFrame) -> dict[str, np.ndarray]:
     return {r.lang: np.array(r.total) for r in sums.groupBy("lang").agg(total.alias("total")).collect()}
 
 
-def judge(docs: DataFrame, references: dict[str, np.ndarray]) -> DataFrame:
-    """Counts, distances and verdict for every row of ``docs(doc_id, text)``.
-
-    ``base_failed``: fewer than 50 words, or more than half of them in repeated runs of three. ``kept``:
-    not failed, and both distances from the nearest language within their limits. Texts under 50 words are
-    too short for distances and fail already. A NULL text has no words. Without references only the counts judge.
-    """
+def compare(docs: DataFrame, references: dict[str, np.ndarray]) -> DataFrame:
+    """Counts, ``base_failed``, the nearest language and the distances from it for every row of ``docs(doc_id, text)``."""
+    names = list(references)
 
     def make():
         def run(batch):
             m = measure(batch.column("text"))
             failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > REPEAT_PERCENT * m["n_words"])
-            far = np.zeros((len(failed), 2))
+            far, language = np.zeros((len(failed), 2)), [None] * len(failed)
             if references:
                 by_language = np.stack(
                     [np.stack([distance(m["characters"], r[:N_CLASSES]), distance(m["words"], r[N_CLASSES:])], 1) for r in references.values()]
                 )
-                nearest = (by_language / [CHARACTER_LIMIT, WORD_LIMIT]).max(2).argmin(0)
+                nearest = by_language.sum(2).argmin(0)
                 far = by_language[nearest, np.arange(len(failed))]
+                language = [names[i] for i in nearest]
             counts = {c: m[c].astype(np.int64) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
-            kept = ~failed & (far[:, 0] <= CHARACTER_LIMIT) & (far[:, 1] <= WORD_LIMIT)
-            return {"doc_id": batch.column("doc_id"), **counts, "base_failed": failed, "kept": kept, "character_distance": far[:, 0], "word_distance": far[:, 1]}
+            language = pa.array(language, pa.string())
+            return {"doc_id": batch.column("doc_id"), **counts, "base_failed": failed, "language": language, "character_distance": far[:, 0], "word_distance": far[:, 1]}
 
         return run
 
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    return map_texts(docs, f"doc_id long, {counts}, base_failed boolean, kept boolean, character_distance double, word_distance double", make)
+    return map_texts(docs, f"doc_id long, {counts}, base_failed boolean, language string, character_distance double, word_distance double", make)
+
+
+def word_limits(compared: DataFrame) -> DataFrame:
+    """``language, length, word_limit``: the largest usual word distance for each language and class of length.
+
+    Only texts that pass the base rules count. A class of few texts takes the limit of the next shorter class
+    that has enough, as distances shrink with length; where there is none, the limit is NULL.
+    """
+    # Rounded distances have few values, so exact quartiles need little memory.
+    quartiles = F.percentile(F.round("word_distance", 3), F.array(F.lit(0.25), F.lit(0.75)))
+    found = compared.where("not base_failed and language is not null").groupBy("language", "length").agg(quartiles.alias("q"), F.count("*").alias("n"))
+    own = F.when(F.col("n") >= LEAST_TEXTS, F.col("q")[1] + FENCE * (F.col("q")[1] - F.col("q")[0]))
+    shorter = Window.partitionBy("language").orderBy("length")
+    return found.select("language", "length", F.last(own, ignorenulls=True).over(shorter).alias("word_limit"))
+
+
+def judge(docs: DataFrame, references: dict[str, np.ndarray]) -> DataFrame:
+    """Counts, distances and verdict for every row of ``docs(doc_id, text)``.
+
+    ``base_failed``: fewer than 50 words, or more than half of them in repeated runs of three. ``kept``:
+    not failed, and both distances from the nearest language within their limits; that of words is learned from
+    ``docs``. Texts under 50 words are too short for distances and fail already. A NULL text has no words.
+    Without references only the counts judge.
+    """
+    shared_work_dir(docs.sparkSession)
+    length = F.floor(2 * F.log2(F.greatest("n_words", F.lit(1)))).alias("length")
+    compared = compare(docs, references).select("*", length).checkpoint()
+    near = (F.col("character_distance") <= CHARACTER_LIMIT) & F.coalesce(F.col("word_distance") <= F.col("word_limit"), F.lit(True))
+    judged = compared.join(F.broadcast(word_limits(compared)), ["language", "length"], "left").withColumn("kept", ~F.col("base_failed") & near)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "character_distance", "word_distance")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

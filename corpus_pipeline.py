@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagemart.llm.bpe_automaton import encode_digests
+from stagemart.llm.bpe_automaton import encode_texts
 from stagemart.llm.decontamination import leaked_items
 from stagemart.llm.language_id import UNKNOWN, identify, learn_prototypes
 from stagemart.llm.ngram_join import similar_groups
@@ -43,8 +43,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of the encoded and decoded texts."""
-    return encode_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The token ids of each text, and the text decoded from them."""
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

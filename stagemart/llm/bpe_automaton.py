@@ -9,17 +9,17 @@ order of rank would give. Arcs are compiled when first met and kept in a table o
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagemart.llm.batches import map_texts
 from stagemart.llm.hashtable import HashTable
@@ -171,11 +171,10 @@ def _model(path: str) -> BpeAutomaton:
     return BpeAutomaton(path)
 
 
-def _digests(path: str):
+def _encoder(path: str):
     model = _model(path)
     special = regex.compile("(" + "|".join(map(regex.escape, model.special)) + ")") if model.special else None
-    ids = {s: (1, str(i), s) for s, i in model.special.items()}
-    known: dict[str, tuple[int, str, str]] = {}
+    known: dict[str, tuple[list[int], str]] = {}
 
     def words_of(text: str) -> list[str]:
         # The lower-case form of each letter alone: a final sigma is no special case.
@@ -192,35 +191,40 @@ def _digests(path: str):
         new = list({w for row in rows for _, words in row if words for w in words if w not in known})
         if new:
             for word, path in zip(new, model.encode([w.encode() for w in new])):
-                known[word] = (len(path), " ".join(map(str, path)), " ".join([model.labels[i] for i in path]))
-        counts, id_hashes, text_hashes = [], [], []
+                known[word] = (path, " ".join([model.labels[i] for i in path]))
+        ids, ends, decoded = array("i"), [0], []
         for row in rows:
-            paths = []
+            labels = []
             for token, words in row:
-                paths.extend([ids[token]] if token else map(known.__getitem__, words))
-            counts.append(sum(p[0] for p in paths))
-            id_hashes.append(hashlib.sha256(" ".join([p[1] for p in paths]).encode()).hexdigest())
-            text_hashes.append(hashlib.sha256(" ".join([p[2] for p in paths]).encode()).hexdigest())
-        return {
-            "doc_id": batch.column("doc_id"),
-            "n_tokens": pa.array(counts, pa.int64()),
-            "ids_sha256": id_hashes,
-            "decoded_sha256": text_hashes,
-        }
+                for path, label in [([model.special[token]], token)] if token else map(known.__getitem__, words):
+                    ids.extend(path)
+                    labels.append(label)
+            ends.append(len(ids))
+            decoded.append(" ".join(labels))
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return {"doc_id": batch.column("doc_id"), "ids": ids, "decoded": pa.array(decoded, pa.string())}
 
     return run
 
 
-def encode_digests(docs: DataFrame, path: str) -> DataFrame:
-    """Token count and SHA-256 digests of the ids and of the decoded text of every document.
+def encode_texts(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, the token ``ids`` and the text ``decoded`` from them for every row of ``docs(doc_id, text)``.
 
     Whole texts are encoded; a NULL or empty text has no tokens. Repeated rows and NULL ids stay as they
     are, and other columns are ignored. Only ``path`` is shipped: each task loads the vocabulary itself.
     """
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_texts(docs, schema, lambda: _digests(path))
+    return map_texts(docs, "doc_id long, ids array<int>, decoded string", lambda: _encoder(path))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode and decode every text of ``documents`` with the word-level vocabulary in TOKENIZER_DIR."""
-    return encode_digests(scan_raw(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token count and SHA-256 digests of the ids and of the decoded text of each of ``documents``.
+
+    The vocabulary is the word-level one in TOKENIZER_DIR.
+    """
+    found = encode_texts(scan_raw(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

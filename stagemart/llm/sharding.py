@@ -2,7 +2,8 @@
 
 Documents are ordered by a 63-bit key: a hash of the text, then a hash of the id, so equal texts stand
 together. Exact byte counts below candidate keys are taken over all partitions and the candidates refined
-until every boundary between shards is close enough; then each document's shard follows from its key.
+until every boundary between shards is close enough; then each document's shard follows from its key,
+and the documents move there in one exchange.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ SHARDS = 16
 TOLERANCE = 0.002
 _KEY_BITS = 63
 _STEP_BITS = 9
-_SLOT_ROWS = 50_000
+_PART_BYTES = 4 << 20
 
 
 def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> list[int]:
@@ -55,37 +56,41 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> list[int]
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs(doc_id, text)``.
+    """``docs(doc_id, text, ...)`` with ``size``, ``shard`` and ``slot``, each row moved to its place in its shard.
 
     Shards have near-equal sums of ``size`` (UTF-8 bytes plus 1; a NULL text counts 1). Equal texts share a
     shard unless a boundary must cut through them to stay within ``tolerance``. Slots count from 0 in each
-    shard without gaps. Repeated rows each get a slot.
+    shard without gaps. Repeated rows each get a slot. All columns are kept; those named like the new ones are
+    replaced. The documents are exchanged once, by shard and range of slots.
     """
     shared_work_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(
-        "doc_id",
-        (F.octet_length(text) + F.lit(1).cast("long")).alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.shiftleft(F.xxhash64(text).bitwiseAND(0x7FFFFFFF), 32).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(0xFFFFFFFF)).alias("key"),
-    ).checkpoint()
+    size = F.octet_length(text) + F.lit(1).cast("long")
+    key = F.shiftleft(F.xxhash64(text).bitwiseAND(0x7FFFFFFF), 32).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(0xFFFFFFFF))
+    keyed = docs.select(size.alias("size"), key.alias("key")).checkpoint()
     splitters = find_splitters(keyed, shards, tolerance)
+    # Slots: documents fall evenly into parts of a shard, and each part starts where those before it end.
+    parts = (keyed.agg(F.sum("size")).first()[0] or 0) // shards // _PART_BYTES + 1
     shard = sum(((F.col("key") >= s).cast("int") for s in splitters), F.lit(0))
-    # Slots: rows fall evenly into parts of a shard, and each part starts where those before it end.
-    parts = keyed.count() // _SLOT_ROWS + 1
-    placed = keyed.withColumn("shard", shard).withColumn("part", F.pmod(F.xxhash64("key", "text_crc32", F.monotonically_increasing_id()), F.lit(parts)))
-    placed = placed.checkpoint()
-    sizes = placed.groupBy("shard", "part").count()
+    place = {"shard": shard, "part": F.pmod(F.xxhash64("key"), F.lit(parts))}
+    sizes = keyed.withColumns(place).groupBy("shard", "part").count()
     starts = sizes.selectExpr("shard", "part", "sum(count) over (partition by shard order by part) - count as start")
-    numbered = placed.selectExpr("*", "row_number() over (partition by shard, part order by key) - 1 as nth")
-    return numbered.join(starts, ["shard", "part"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("nth")).alias("slot")
-    )
+    names = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    moved = docs.select(F.struct(*names).alias("row"), key.alias("key")).withColumns(place).repartition("shard", "part")
+    numbered = moved.selectExpr("*", "row_number() over (partition by shard, part order by key) - 1 as nth")
+    placed = numbered.join(starts, ["shard", "part"]).select("row.*", "shard", (F.col("start") + F.col("nth")).alias("slot"))
+    return placed.select(*names, size.alias("size"), "shard", "slot")
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the result of ``shard_by_bytes`` as Parquet with one folder for each shard, rows in order of their slots."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``documents`` in 16 shards of near-equal bytes."""
+    """All ``documents`` in 16 shards of near-equal bytes, with a checksum of each text as it arrived."""
     found = shard_by_bytes(scan_raw(spark, folder, "documents"))
     return found.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -9,20 +9,31 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagemart.llm.bpe_automaton import encode_texts
 from stagemart.llm.decontamination import leaked_items
-from stagemart.llm.language_id import UNKNOWN, identify, learn_prototypes
+from stagemart.llm.language_id import known_languages
 from stagemart.llm.ngram_join import similar_groups
 from stagemart.llm.secrets import mask_secrets
 from stagemart.sources.store import new_run_dir
 from stagemart.sources.tables import scan_raw
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash of id and text: ids can be missing or stand for several texts."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; those without letters go."""
-    found = identify(docs, *learn_prototypes(docs))
-    return docs.join(found.where(found.lang_pred == UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents in a language of the corpus; those without letters and those unlike every language go.
+
+    Where no row names its language, all texts with letters stay.
+    """
+    keyed = _keyed(docs)
+    rows = keyed.select(F.col("row_key").alias("doc_id"), "text", "lang")
+    known = known_languages(rows).where("not known").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(known, "row_key", "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

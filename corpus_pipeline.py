@@ -37,9 +37,12 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies. Rows without an id stay."""
-    copies = similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, that with the smallest id. Rows of equal id and text are copies too."""
+    keyed = _keyed(docs)
+    groups = similar_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    named = groups.distinct().join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

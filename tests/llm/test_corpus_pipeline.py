@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import with_language
+from corpus_pipeline import one_of_each_group, with_language
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -26,3 +26,12 @@ def test_texts_in_no_known_language_go(spark):
 def test_texts_stay_without_any_language_to_learn(spark):
     docs = spark.createDataFrame([(1, "the cat", None), (2, "12 34", None), (None, "кошка", None)], SCHEMA)
     assert {r.text for r in with_language(spark, docs, "").collect()} == {"the cat", "кошка"}
+
+
+def test_one_row_of_each_group_stays(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
+    a, b, c, d = texts
+    rows = [(1, a), (1, a), (None, b), (None, b), (5, c), (7, c), (7, d), (8, None), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], SCHEMA)
+    kept = sorted(((r.doc_id, r.text) for r in one_of_each_group(spark, docs, "").collect()), key=str)
+    assert kept == sorted([(1, a), (None, b), (5, c), (7, d), (8, None), (9, None)], key=str)

@@ -3,13 +3,15 @@
 Everything is a column expression. Texts are split at a pattern, and the lengths of the parts between
 matches give each match its place in code points. Long tokens of letters and digits go through a battery
 of randomness tests on the alphabet they seem to be written in: chi-squared for even use of the alphabet,
-runs above and below its middle, and serial correlation. Tokens for which randomness is rejected are
-ordinary text, with the false discovery rate held over each document's tokens (Benjamini-Hochberg). A token
+runs above and below its middle, and serial correlation. Tokens with both cases or marks are also tested for
+the habits of ordinary names: letters that are common in words, and few changes between words and numbers. Tokens for which randomness is rejected are ordinary text, with the false discovery rate held over each document's tokens (Benjamini-Hochberg). A token
 too short for the tests to tell ordinary text apart is not reported.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 RANDOM = "random"
-_TOKEN = r"([A-Za-z0-9+/_-]{20,})"
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 # Encodings from the narrowest: a token is taken for the first that has all its letters.
 _ENCODINGS = [
@@ -36,6 +37,25 @@ _ENCODINGS = [
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 REJECT_RATE = 0.01
 _ORDINARY_REPEAT = 0.1  # chance that two letters of an ordinary token are equal
+_ORDINARY_HABIT = 0.86  # what each letter of an ordinary name adds to the test of habits, in standard deviations
+# How common letters are in words, in percent, a to z.
+_COMMON = [8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1]
+_FOLLOWS = (3 * 26**2 + 10**2) / 62**2  # chance that two random letters go on with a word or number
+_ONE_CASE_LENGTH = 20  # without both cases, shorter tokens are too often ordinary names
+
+
+def _least_length(alphabet: str) -> int:
+    """The length from which the tests tell random tokens of an alphabet from ordinary ones."""
+    k = len(alphabet)
+    even = 3.5 * math.sqrt(2 * (k - 1)) / (k * _ORDINARY_REPEAT - 1)
+    if not {"A", "a"} <= set(alphabet):
+        return max(math.ceil(even), _ONE_CASE_LENGTH)
+    return math.ceil(max(even, (3.4 / _ORDINARY_HABIT) ** 2))
+
+
+_LEAST = {letters: _least_length(letters) for _, letters in _ENCODINGS}
+_TOKEN_LENGTH = min(_LEAST.values())
+_TOKEN = rf"([A-Za-z0-9+/_-]{{{_TOKEN_LENGTH},}})"
 MASK = "[secret]"
 
 
@@ -76,13 +96,28 @@ def randomness(value: Column) -> Column:
     chi = F.pow((k / n * squares - n) / free, F.lit(1 / 3))
     uneven = (chi - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
     pairs = F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    changes = F.aggregate(pairs, zero, lambda s, p: s + ((p["a"] * 2 >= k) != (p["b"] * 2 >= k)).cast("double"))
-    runs = F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+    crossings = F.aggregate(pairs, zero, lambda s, p: s + ((p["a"] * 2 >= k) != (p["b"] * 2 >= k)).cast("double"))
+    runs = F.abs(crossings - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     middle = (k - 1) / 2
     serial = F.aggregate(pairs, zero, lambda s, p: s + (p["a"] - middle) * (p["b"] - middle)) / ((k * k - 1) / 12) / F.sqrt(n - 1)
+    # Marks between the words of a name are of no kind.
+    kinds = F.regexp_replace(F.translate(value, "+/_-", ""), "[A-Z]", "A")
+    kinds = F.regexp_replace(F.regexp_replace(kinds, "[a-z]", "a"), "[0-9]", "0")
+    size = F.length(kinds).cast("double")
+    changes = size - F.length(F.regexp_replace(kinds, "A(?=0)|a(?=[A0])|0(?=[Aa])", "")).cast("double")
+    steps = F.greatest(size - 1, F.lit(1.0))
+    steady = (steps * (1 - _FOLLOWS) - changes) / F.sqrt(steps * _FOLLOWS * (1 - _FOLLOWS))
+    logs = [math.log(c) for c in _COMMON]
+    mean = sum(logs) / 26
+    spread = math.sqrt(sum((x - mean) ** 2 for x in logs) / 26)
+    weights = F.array(F.lit(0.0), *[F.lit((x - mean) / spread) for x in logs])
+    common = F.aggregate(F.split(F.lower(value), ""), zero, lambda s, c: s + F.get(weights, F.position(c, F.lit(_LOWER))))
+    common = common / F.sqrt(F.greatest(F.length(F.replace(kinds, F.lit("0"), F.lit(""))), F.lit(1)))
+    mixed = value.rlike("[A-Z]") & value.rlike("[a-z]") | value.rlike("[+/_-]")
     least = F.least(_tail(uneven), 2 * _tail(runs), 2 * _tail(F.abs(serial)))
-    telling = n * (k * _ORDINARY_REPEAT - 1) >= 3.6 * F.sqrt(2 * free)
-    return F.struct(F.least(F.lit(1.0), 3 * least).alias("p"), telling.alias("telling"))
+    enough = F.coalesce(*[F.when(alphabet == letters, F.lit(length)) for letters, length in _LEAST.items()])
+    telling = F.when(mixed, size >= enough).otherwise(n >= F.greatest(enough, F.lit(_ONE_CASE_LENGTH)))
+    return F.struct(F.least(F.lit(1.0), 3 * least, F.when(mixed, _tail((steady + common) / math.sqrt(2)))).alias("p"), telling.alias("telling"))
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
@@ -93,7 +128,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.concat(*[find_spans(text, kind, i, *rule) for i, (kind, rule) in enumerate(PATTERNS.items())])
     tokens = F.filter(
-        find_spans(text, RANDOM, len(PATTERNS), _TOKEN, 20),
+        find_spans(text, RANDOM, len(PATTERNS), _TOKEN, _TOKEN_LENGTH),
         lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]"),
     )
     names = [c for c in docs.columns if c != "secret_spans"]

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagemart.functions.payload import text_field
-
 
 def typed_projection(df: DataFrame, columns: list[tuple[str | Column, T.DataType | str, str]]) -> DataFrame:
     """Select, cast and name columns: ``(source column or expression, type, output name)``."""
@@ -39,11 +37,6 @@ def require_fields(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def require_json_field(df: DataFrame, variant: str, path: str) -> DataFrame:
-    """Drop rows whose JSON field at ``path`` is missing or JSON null; an empty string passes."""
-    return df.where(text_field(F.col(variant), path).isNotNull())
-
-
 def carry_lineage(df: DataFrame, file_column: str = "_filename", loaded_column: str = "_loaded_at") -> DataFrame:
     """Carry the delivery file as ``_source_file`` and the load time as ``_loaded_at``."""
     out = df.withColumnRenamed(file_column, "_source_file")

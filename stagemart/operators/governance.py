@@ -58,6 +58,11 @@ def column_tags(schema: T.StructType) -> list[tuple[str, str, str]]:
     return out
 
 
+def stored_classification(schema: T.StructType, tag: str = FINANCIAL_TAG) -> dict[str, str]:
+    """Column -> value of ``tag``, as a published table carries it."""
+    return {column: value for column, name, value in column_tags(schema) if name == tag}
+
+
 def is_visible(tag_value: str, role: str | None) -> bool:
     r = normalise_role(role)
     return r is not None and r in VISIBLE_TO.get(tag_value, ())

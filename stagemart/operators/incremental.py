@@ -2,8 +2,8 @@
 
 An incremental run reads only raw rows stamped strictly after the greatest stamp already staged,
 keeps the delta rows that are new or changed, and upserts them by key. The upsert rewrites the table
-(Parquet has no MERGE), but the delta is materialised once and, when its measured size allows,
-its keys are broadcast so the large staged table is streamed through hash joins without a shuffle.
+(Parquet has no MERGE), but the delta is written once, so Spark knows its size: it broadcasts a delta
+below ``spark.sql.autoBroadcastJoinThreshold`` and streams the large staged table past it without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,13 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagemart.functions.measures import null_sentinel
-from stagemart.operators.sizing import broadcast_if_small
-from stagemart.sources.store import shared_work_dir
+from stagemart.sources.store import new_run_dir
 
 # Watermark used when the staged table is empty.
 EMPTY_WATERMARK = "1900-01-01 00:00:00"
@@ -69,61 +68,49 @@ def sentinel_key(df: DataFrame, columns: list[str], prefix: str = "") -> list[Co
     return [null_sentinel(F.col(c), types[c]).alias(prefix + c) for c in columns]
 
 
-def unchanged_keys(delta: DataFrame, target: DataFrame, key: str, columns: list[str], delta_rows: int | None = None) -> DataFrame:
+def unchanged_keys(delta: DataFrame, target: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Keys of delta rows that the target already holds with equal ``columns`` (NULLs by sentinel).
 
-    Every compared term becomes an equi-join key, so the test is a hash join. When the delta's row
-    count is known and small, the delta side is broadcast and the target is streamed once.
+    Every compared term becomes an equi-join key, so the test is a hash join.
     """
     d = delta.select(F.col(key), *sentinel_key(delta, columns, "_d_"))
     t = target.select(F.col(key).alias("_t_key"), *sentinel_key(target, columns, "_t_"))
-    if delta_rows is not None:
-        d = broadcast_if_small(d, delta_rows)
     cond = [t["_t_key"] == d[key]] + [t["_t_" + c] == d["_d_" + c] for c in columns]
     return t.join(d, cond, "inner").select(F.col("_t_key").alias(key))
 
 
-def changed_rows(delta: DataFrame, target: DataFrame | None, key: str, columns: list[str], delta_rows: int | None = None) -> DataFrame:
+def changed_rows(delta: DataFrame, target: DataFrame | None, key: str, columns: list[str]) -> DataFrame:
     """Delta rows that are new or differ from the target in any of ``columns`` (NULL-sentinel rule)."""
     if target is None:
         return delta
-    same = unchanged_keys(delta, target, key, columns, delta_rows)
-    if delta_rows is not None:
-        same = broadcast_if_small(same, delta_rows)
-    return delta.join(same, key, "left_anti")
+    return delta.join(unchanged_keys(delta, target, key, columns), key, "left_anti")
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns in order; columns missing from ``df`` become typed NULLs."""
-    have = set(df.columns)
-    return df.select(
-        *[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+def refuse_repeated_keys(delta: DataFrame, key: str) -> DataFrame:
+    """``delta`` as it is; running it fails when a key other than NULL occurs twice."""
+    repeated = F.col(key).isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy(key)) > 1)
+    error = F.raise_error(F.concat(F.lit(f"the delta holds this {key} twice: "), F.col(key).cast("string")))
+    checked = delta.withColumn("_unique", F.when(repeated, error.cast("boolean")).otherwise(True))
+    return checked.where("_unique").drop("_unique")
 
 
-def append_new_columns(target: DataFrame, delta: DataFrame) -> DataFrame:
-    """The target with every column that only the delta has, appended as typed NULLs."""
-    have = set(target.columns)
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in delta.schema.fields if f.name not in have]
-    return target.select("*", *extra)
-
-
-def merge_upsert(target: DataFrame | None, delta: DataFrame, key: str, delta_rows: int | None = None) -> DataFrame:
+def merge_upsert(target: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:
     """Update matching keys and insert new ones; never delete.
 
-    Columns that only the delta has are appended to the target, whose rows get NULL there; columns
-    only the target has are kept and NULL for the delta rows. Column order follows the delta, then
-    any target-only columns. With no target the delta is the whole table (a first run).
+    A key that occurs twice in the delta fails the merge. NULL keys match nothing, so such rows are inserted.
+    Columns that only the delta has are appended to the target, whose other rows get NULL there. In columns that only the
+    target has, matched rows keep their stored values. Column order follows the delta, then the target's own columns.
+    With no target the delta is the whole table (a first run).
     """
     if target is None:
         return delta
-    keys = delta.select(key)
-    if delta_rows is not None:
-        keys = broadcast_if_small(keys, delta_rows)
-    kept = target.join(keys, key, "left_anti")
-    merged = kept.unionByName(delta, allowMissingColumns=True)
     extra = [c for c in target.columns if c not in delta.columns]
-    return merged.select(*delta.columns, *extra)
+    kept = target.join(delta.select(key), key, "left_anti")
+    merged = refuse_repeated_keys(delta, key)
+    if extra:
+        stored = target.select(key, *extra).join(delta.select(key), key, "left_semi")
+        merged = merged.join(stored, key, "left")
+    return kept.unionByName(merged, allowMissingColumns=True).select(*delta.columns, *extra)
 
 
 @dataclass
@@ -138,13 +125,15 @@ class IncrementalResult:
 
 
 def materialise(df: DataFrame, stamp: str | None = None) -> tuple[DataFrame, int, str | None]:
-    """Checkpoint ``df`` to the shared checkpoint folder; return it, its row count and max ``stamp``.
+    """Write ``df`` to the shared work folder; return it as read from there, its row count and greatest ``stamp``.
 
-    The checkpoint cuts lineage, so a delta used several times is computed once and survives the loss
-    of an executor. Count and greatest stamp come from one aggregate over the checkpointed data.
+    Lineage ends here, so a delta used several times is computed once and survives the loss of an executor, and
+    Spark plans later joins with its real size.
     """
-    shared_work_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_run_dir(spark, "delta")
+    df.write.parquet(folder)
+    df = spark.read.schema(df.schema).parquet(folder)
     aggs = [F.count(F.lit(1)).alias("n")]
     if stamp is not None:
         aggs.append(F.max(stamp).alias("w"))
@@ -163,9 +152,7 @@ def advance(before: str, delta_max: str | None) -> str:
 __all__ = [
     "EMPTY_WATERMARK",
     "IncrementalResult",
-    "append_new_columns",
     "changed_rows",
-    "conform",
     "format_ntz",
     "high_watermark",
     "incremental_filter",

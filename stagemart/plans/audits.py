@@ -15,9 +15,9 @@ from stagemart.functions.measures import ACCEPTED_STAGES, STAGE_BUCKETS
 from stagemart.operators.dedup import latest_per_key
 from stagemart.operators.incremental import high_watermark, ntz_literal
 from stagemart.operators.quality import check_accepted_values, check_not_null, check_relationships, check_unique
-from stagemart.operators.sizing import broadcast_if_small
 from stagemart.plans import staging
 from stagemart.plans.context import Staging
+from stagemart.sources.catalog import Catalog
 from stagemart.sources.tables import Sources
 
 RAW_COLUMNS = staging.RAW_PAGE_VIEW_COLUMNS
@@ -106,15 +106,12 @@ def skipped_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.unionByName(opportunities)
 
 
-def changes_against(
-    delta: DataFrame, previous: DataFrame, key: str, pairs: dict[str, tuple[str, str, str]], delta_rows: int | None = None
-) -> DataFrame:
+def changes_against(delta: DataFrame, previous: DataFrame, key: str, pairs: dict[str, tuple[str, str, str]]) -> DataFrame:
     """Delta rows whose ``pairs`` columns differ from the previous table (NULL equal to NULL).
 
     ``pairs`` maps a compared column to its (old name, new name) output columns, in output order.
-    The delta is broadcast when its measured size allows, so the previous table is only streamed.
     """
-    d = (broadcast_if_small(delta, delta_rows) if delta_rows is not None else delta).alias("d")
+    d = delta.alias("d")
     p = previous.alias("p")
     j = d.join(p, F.col(f"d.{key}") == F.col(f"p.{key}"), "inner")
     j = j.where(_differs("p", "d", list(pairs)))
@@ -133,7 +130,6 @@ def stage_changes_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
         s.src.opportunities_prev,
         "opportunity_id",
         {"stage_name": ("old_stage", "new_stage", ""), "amount": ("old_amount", "new_amount", "")},
-        run.delta_rows,
     )
     return out.select("opportunity_id", "old_stage", "new_stage", "old_amount", "new_amount")
 
@@ -147,7 +143,6 @@ def account_changes_since_last_run(spark: SparkSession, folder: str) -> DataFram
         s.src.accounts_prev,
         "account_id",
         {"customer_tier": ("old_tier", "new_tier", ""), "industry": ("old_industry", "new_industry", "")},
-        run.delta_rows,
     )
     return out.select("account_id", "old_tier", "new_tier", "old_industry", "new_industry")
 
@@ -255,8 +250,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_page_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected raw page views with the first reason each fails."""
-    return quarantine(Sources(spark, folder).page_views_raw)
+    """Rejected raw page views with the first reason each fails, published as a table."""
+    return Catalog.of_run(spark, "quarantine").publish("page_views_quarantine", quarantine(Sources(spark, folder).page_views_raw))
 
 
 def delivery_audit(raw: DataFrame) -> DataFrame:
@@ -313,9 +308,9 @@ def changed_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """The page-view delta the next incremental run merges, flagged new or changed."""
     s = Staging(spark, folder)
     run = s.page_views_run
-    keys = broadcast_if_small(run.delta.select("event_id"), run.delta_rows)
+    keys = run.delta.select("event_id")
     existing = s.src.page_views_prev.select("event_id").join(keys, "event_id", "left_semi")
-    existing = broadcast_if_small(existing.withColumn("_seen", F.lit(True)), run.delta_rows)
+    existing = existing.withColumn("_seen", F.lit(True))
     j = run.delta.join(existing, "event_id", "left")
     change = F.when(F.col("_seen"), F.lit("changed")).otherwise(F.lit("new")).alias("change")
     return j.select(*staging.PAGE_VIEW_SCHEMA.fieldNames(), change)

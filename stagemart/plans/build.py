@@ -1,17 +1,19 @@
-"""Build runs: the scheduled incremental build, the manual full-refresh build and the data checks.
+"""Build runs over tables that are published by name, and the checks declared on them.
 
-A build runs the source checks, the three staging models, their checks, then the forecast mart and
-its checks, and the restricted revenue table. Each staged table is published to a ``TableStore``,
-so readers keep seeing the previous version until the new one is committed. A model is skipped
-when a check on anything it reads fails or is skipped, and a skipped model's checks are skipped.
+Every model takes one path, ``Build.run_model``: compute, tag, write, check, switch. Readers see the new table
+only after its checks; a staged table whose key is missing or repeated, or a mart that fails any check, never
+replaces the version before. The next build finds the tables where this one left them.
 
-Checks of one stage are evaluated together: each is a one-row aggregate and their union is a
+The scheduled build runs the source checks, the three staging models with their checks, then the forecast mart with
+its checks, and the restricted revenue table. A model is skipped when a check on anything it reads fails or is
+skipped, and a skipped model's checks are skipped. The checks of one table are one-row aggregates whose union is a
 single Spark job.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagemart.functions.measures import ACCEPTED_STAGES, STAGE_BUCKETS
-from stagemart.operators.governance import column_tags, tag_columns
+from stagemart.operators.governance import column_tags, mask_columns, stored_classification, tag_columns
+from stagemart.operators.incremental import IncrementalResult, merge_upsert, ntz_literal
 from stagemart.operators.quality import (
     accepted_values_failures,
     contract_lines,
@@ -30,23 +33,21 @@ from stagemart.operators.quality import (
 )
 from stagemart.plans import staging
 from stagemart.plans.context import Staging
-from stagemart.plans.loads import publish_page_views
+from stagemart.plans.loads import EVENT_DATE, touched_event_dates, with_event_date
 from stagemart.plans.mart import (
-    MART_CLASSIFICATION,
     MART_CONTRACT,
     MART_TABLE,
     OPPORTUNITY_CLASSIFICATION,
-    pipeline_mart,
     publishable_mart,
     restricted_revenue,
     tags_of,
 )
-from stagemart.sources.store import TableStore, new_run_dir
-from stagemart.sources.tables import Sources
+from stagemart.sources.catalog import Catalog
+from stagemart.sources.tables import ACCOUNT_STAGED_PREV, OPPORTUNITY_STAGED_PREV, PAGE_VIEW_STAGED_PREV, Sources
 
 SOURCE_ACCOUNT, SOURCE_OPPORTUNITY, SOURCE_PAGE_VIEWS = "source_account", "source_opportunity", "source_page_views"
 ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS, PIPELINE, TAG_DEMO = "accounts", "opportunities", "page_views", "pipeline", "tag_demo"
-STORE_NAMES = {ACCOUNTS: "accounts", OPPORTUNITIES: "opportunities", PAGE_VIEWS: "page_views", PIPELINE: MART_TABLE, TAG_DEMO: "tag_demo"}
+TABLE_NAMES = {ACCOUNTS: "accounts", OPPORTUNITIES: "opportunities", PAGE_VIEWS: "page_views", PIPELINE: MART_TABLE, TAG_DEMO: "tag_demo"}
 
 # Model -> what it reads.
 MODEL_READS = {
@@ -75,6 +76,11 @@ class DataTest:
     def reads(self) -> tuple[str, ...]:
         return (self.subject,) if self.parent is None else (self.subject, self.parent)
 
+    @property
+    def guards(self) -> bool:
+        """Whether a failure keeps the new table from replacing the old one."""
+        return self.kind in ("not_null", "unique") or self.subject == PIPELINE
+
     def failures(self, tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[self.subject]
         if self.kind == "not_null":
@@ -162,12 +168,106 @@ def test_report(tests: list[DataTest], tables: dict[str, DataFrame]) -> DataFram
 
 
 # -- build runs ----------------------------------------------------------------------------------
+# Staged model -> its raw table, key, stamp, full refresh and incremental run.
+STAGED = {
+    ACCOUNTS: (SOURCE_ACCOUNT, staging.ACCOUNT_KEY, staging.SYNC_STAMP, staging.stage_accounts_full, staging.stage_accounts_incremental),
+    OPPORTUNITIES: (
+        SOURCE_OPPORTUNITY, staging.OPPORTUNITY_KEY, staging.SYNC_STAMP, staging.stage_opportunities_full, staging.stage_opportunities_incremental,
+    ),
+    PAGE_VIEWS: (SOURCE_PAGE_VIEWS, staging.PAGE_VIEW_KEY, staging.LOAD_STAMP, staging.stage_page_views_full, staging.stage_page_views_incremental),
+}
+
+
+PREVIOUS = {ACCOUNTS: ACCOUNT_STAGED_PREV, OPPORTUNITIES: OPPORTUNITY_STAGED_PREV, PAGE_VIEWS: PAGE_VIEW_STAGED_PREV}
+
+
+def raw_tables(spark: SparkSession, folder: str, until: str | None = None) -> dict[str, DataFrame]:
+    """The three raw tables; with ``until``, only rows stamped at or before it."""
+    src = Sources(spark, folder)
+    raw = {SOURCE_ACCOUNT: src.accounts_raw, SOURCE_OPPORTUNITY: src.opportunities_raw, SOURCE_PAGE_VIEWS: src.page_views_raw}
+    if until is not None:
+        raw = {source: raw[source].where(F.col(stamp) <= ntz_literal(until)) for source, _, stamp, _, _ in STAGED.values()}
+    return raw
+
+
+def adopt_previous(catalog: Catalog, folder: str) -> None:
+    """Publish the staged tables that an earlier installation left in ``folder``, where none are published yet."""
+    src = Sources(catalog.spark, folder)
+    for model in STAGED:
+        if not catalog.exists(TABLE_NAMES[model]):
+            catalog.adopt(TABLE_NAMES[model], src.path(PREVIOUS[model]))
+
+
+@dataclass
+class ModelRun:
+    """What one model's run wrote, how its checks went and whether readers see it."""
+
+    table: DataFrame
+    failures: dict[str, int]
+    published: bool
+    result: IncrementalResult | None = None
+
+
+class Build:
+    """Runs models over ``raw`` and publishes their tables in ``catalog``."""
+
+    def __init__(self, catalog: Catalog, raw: dict[str, DataFrame], env: str | None = "prod", full_refresh: bool = False):
+        self.catalog, self.raw, self.env, self.full_refresh = catalog, raw, env, full_refresh
+
+    def read(self, name: str) -> DataFrame | None:
+        """A raw table, or the published table of a model."""
+        return self.raw[name] if name in self.raw else self.catalog.read(TABLE_NAMES[name])
+
+    def run_model(self, model: str) -> ModelRun:
+        """Compute ``model`` from the raw tables and the tables published now, and publish it."""
+        result, parts = None, {}
+        if model == PIPELINE:
+            df = publishable_mart(self.read(OPPORTUNITIES), self.read(ACCOUNTS), self.env)
+        elif model == TAG_DEMO:
+            df = restricted_revenue(self.raw[SOURCE_ACCOUNT], self.env)
+        else:
+            source, _, _, full, incremental = STAGED[model]
+            previous = None if self.full_refresh else self.read(model)
+            if previous is None:
+                df = full(self.raw[source])
+            else:
+                result = incremental(self.raw[source], previous.drop(EVENT_DATE))
+                df = result.table
+            if model == OPPORTUNITIES:
+                df = tag_columns(df, tags_of(OPPORTUNITY_CLASSIFICATION), self.env)
+            elif model == PAGE_VIEWS:
+                df, parts = self._page_view_dates(df, previous, result)
+        return self.publish(model, df, result, **parts)
+
+    def publish(self, model: str, df: DataFrame, result: IncrementalResult | None = None, **parts) -> ModelRun:
+        """Write ``df`` as the table of ``model``, check what was written, and let readers see it if it is sound."""
+        table = TABLE_NAMES[model]
+        version = self.catalog.write(table, df, **parts)
+        written = self.catalog.read(version)
+        tests = [t for t in DECLARED_TESTS if t.subject == model]
+        tables = {name: self.read(name) for t in tests for name in t.reads if name != model}
+        failures = evaluate_tests(tests, {**tables, model: written})
+        sound = not any(failures[t.name] for t in tests if t.guards)
+        if sound:
+            self.catalog.switch(table, version)
+        return ModelRun(written.drop(EVENT_DATE), failures, sound, result)
+
+    def _page_view_dates(self, df: DataFrame, previous: DataFrame | None, result: IncrementalResult | None) -> tuple[DataFrame, dict]:
+        """Page views by event date. An incremental run writes only the dates where it changes rows."""
+        if result is None or not self.catalog.is_parted(TABLE_NAMES[PAGE_VIEWS], EVENT_DATE):
+            return with_event_date(df), {"by": EVENT_DATE}
+        dates = touched_event_dates(result.delta, previous)
+        before = previous.where(F.col(EVENT_DATE).isin(dates)).drop(EVENT_DATE)
+        content = merge_upsert(before, result.delta, staging.PAGE_VIEW_KEY)
+        return with_event_date(content), {"by": EVENT_DATE, "replaced": dates}
+
+
 @dataclass
 class BuildResult:
-    """Status of every node of a build and where its tables were published."""
+    """Status of every node of a build, and what each model that ran did."""
 
     nodes: list[tuple[str, str, str, int | None]] = field(default_factory=list)
-    store: TableStore | None = None
+    runs: dict[str, ModelRun] = field(default_factory=dict)
 
     @property
     def failed(self) -> bool:
@@ -177,110 +277,125 @@ class BuildResult:
         return spark.createDataFrame(self.nodes, NODE_SCHEMA)
 
 
-def run_build(spark: SparkSession, folder: str, store: TableStore, full_refresh: bool, env: str | None = "prod") -> BuildResult:
-    """Run every node in dependency order, skipping what a failed or skipped check blocks."""
-    src = Sources(spark, folder)
-    tables: dict[str, DataFrame] = {
-        SOURCE_ACCOUNT: src.accounts_raw,
-        SOURCE_OPPORTUNITY: src.opportunities_raw,
-        SOURCE_PAGE_VIEWS: src.page_views_raw,
-    }
-    if not full_refresh:
-        # The previous staged tables become the current versions, without copying them.
-        for node, path in ((ACCOUNTS, src.path("account_staged_prev")), (OPPORTUNITIES, src.path("opportunity_staged_prev")),
-                           (PAGE_VIEWS, src.path("page_view_staged_prev"))):
-            if not store.exists(STORE_NAMES[node]):
-                store.adopt(STORE_NAMES[node], path)
-
+def run_build(build: Build, models: Iterable[str] = tuple(MODEL_ORDER)) -> BuildResult:
+    """Run ``models`` in dependency order with all checks they need, skipping what a failed or skipped check blocks."""
+    models = [m for m in MODEL_ORDER if m in models]
     status: dict[str, str] = {}
     failures: dict[str, int | None] = {}
     blocked: set[str] = set()  # tables whose checks failed or were skipped
+    runs: dict[str, ModelRun] = {}
+
+    def settle(subject: str, counts: dict[str, int]) -> None:
+        for t in DECLARED_TESTS:
+            if t.subject == subject:
+                # A check that compares with a skipped table is skipped as well.
+                known = t.name in counts and all(status.get(r) != "skipped" for r in t.reads)
+                failures[t.name] = counts[t.name] if known else None
+                status[t.name] = "skipped" if not known else "pass" if counts[t.name] == 0 else "fail"
+                if status[t.name] != "pass":
+                    blocked.update(t.reads)
+
+    for source in [s for s in build.raw if any(s in MODEL_READS[m] for m in models)]:
+        tests = [t for t in DECLARED_TESTS if t.subject == source]
+        settle(source, evaluate_tests(tests, build.raw))
+    for model in models:
+        if any(r in blocked or status.get(r) == "skipped" for r in MODEL_READS[model]):
+            status[model] = "skipped"
+            settle(model, {})
+        else:
+            runs[model] = build.run_model(model)
+            status[model] = "success"
+            settle(model, runs[model].failures)
 
-    def run_tests_on(subjects: set[str]) -> None:
-        due = [t for t in DECLARED_TESTS if t.subject in subjects]
-        runnable = [t for t in due if all(status.get(r) != "skipped" for r in t.reads)]
-        counts = evaluate_tests(runnable, tables)
-        for t in due:
-            if t in runnable:
-                n = counts[t.name]
-                status[t.name], failures[t.name] = ("pass" if n == 0 else "fail"), n
-            else:
-                status[t.name], failures[t.name] = "skipped", None
-            if status[t.name] != "pass":
-                blocked.update(t.reads)
+    nodes = [(model, "model", status[model], None) for model in models]
+    nodes += [(t.name, "test", status[t.name], failures[t.name]) for t in DECLARED_TESTS if t.name in status]
+    return BuildResult(nodes, runs)
 
-    def can_run(model: str) -> bool:
-        return not any(r in blocked or status.get(r) == "skipped" for r in MODEL_READS[model])
 
-    def finish(model: str, df: DataFrame | None, watermark: str | None = None) -> None:
-        if df is None:
-            status[model] = "skipped"
-            return
-        v = store.publish(STORE_NAMES[model], df, watermark=watermark)
-        tables[model] = store.read_version(v)
-        status[model] = "success"
-
-    run_tests_on({SOURCE_ACCOUNT, SOURCE_OPPORTUNITY, SOURCE_PAGE_VIEWS})
-
-    # Staging models.
-    tags = tags_of(OPPORTUNITY_CLASSIFICATION)
-    if can_run(ACCOUNTS):
-        if full_refresh:
-            finish(ACCOUNTS, staging.stage_accounts_full(src.accounts_raw))
-        else:
-            cur = store.current(STORE_NAMES[ACCOUNTS])
-            r = staging.stage_accounts_incremental(src.accounts_raw, store.read_version(cur), cur.watermark)
-            finish(ACCOUNTS, r.table, r.watermark_after)
-    else:
-        finish(ACCOUNTS, None)
-    if can_run(OPPORTUNITIES):
-        if full_refresh:
-            finish(OPPORTUNITIES, tag_columns(staging.stage_opportunities_full(src.opportunities_raw), tags, env))
-        else:
-            cur = store.current(STORE_NAMES[OPPORTUNITIES])
-            r = staging.stage_opportunities_incremental(src.opportunities_raw, store.read_version(cur), cur.watermark)
-            finish(OPPORTUNITIES, tag_columns(r.table, tags, env), r.watermark_after)
-    else:
-        finish(OPPORTUNITIES, None)
-    if can_run(PAGE_VIEWS):
-        if full_refresh:
-            finish(PAGE_VIEWS, staging.stage_page_views_full(src.page_views_raw))
-        else:
-            cur = store.current(STORE_NAMES[PAGE_VIEWS])
-            r = staging.stage_page_views_incremental(src.page_views_raw, store.read_version(cur), cur.watermark)
-            v = publish_page_views(store, STORE_NAMES[PAGE_VIEWS], cur, r)
-            tables[PAGE_VIEWS] = store.read_version(v)
-            status[PAGE_VIEWS] = "success"
-    else:
-        finish(PAGE_VIEWS, None)
-    run_tests_on({ACCOUNTS, OPPORTUNITIES, PAGE_VIEWS})
-
-    # Mart and restricted revenue.
-    if can_run(PIPELINE):
-        finish(PIPELINE, publishable_mart(tables[OPPORTUNITIES], tables[ACCOUNTS], env))
-    else:
-        finish(PIPELINE, None)
-    run_tests_on({PIPELINE})
-    finish(TAG_DEMO, restricted_revenue(src.accounts_raw, env) if can_run(TAG_DEMO) else None)
-
-    result = BuildResult(store=store)
-    for model in MODEL_ORDER:
-        result.nodes.append((model, "model", status[model], None))
-    for t in DECLARED_TESTS:
-        result.nodes.append((t.name, "test", status[t.name], failures[t.name]))
-    return result
-
-
-def deploy_build(spark: SparkSession, folder: str, env: str | None = "prod", store_root: str | None = None) -> DataFrame:
+def deploy_build(spark: SparkSession, folder: str, env: str | None = "prod") -> DataFrame:
     """The scheduled build: incremental staging on top of the previous staged tables."""
-    store = TableStore(spark, store_root or new_run_dir(spark, "deploy"))
-    return run_build(spark, folder, store, full_refresh=False, env=env).as_dataframe(spark)
+    catalog = Catalog.of_run(spark, "deploy")
+    adopt_previous(catalog, folder)
+    return run_build(Build(catalog, raw_tables(spark, folder), env)).as_dataframe(spark)
 
 
-def full_refresh_build(spark: SparkSession, folder: str, env: str | None = "prod", store_root: str | None = None) -> DataFrame:
+def full_refresh_build(spark: SparkSession, folder: str, env: str | None = "prod") -> DataFrame:
     """The manual build that rebuilds every staging model from all raw rows."""
-    store = TableStore(spark, store_root or new_run_dir(spark, "full-refresh"))
-    return run_build(spark, folder, store, full_refresh=True, env=env).as_dataframe(spark)
+    build = Build(Catalog.of_run(spark, "full_refresh"), raw_tables(spark, folder), env, full_refresh=True)
+    return run_build(build).as_dataframe(spark)
+
+
+MERGE_SCHEMA = (
+    "build int, table_name string, rows_before bigint, rows_after bigint, watermark_before timestamp_ntz, "
+    "watermark_after timestamp_ntz, merged bigint, inserted bigint"
+)
+
+
+def merge_report(build: Build, number: int) -> list[tuple]:
+    """Run all models of ``build`` and tell for each staged table what it held before and after and what was merged."""
+
+    def size(model: str) -> tuple:
+        return tuple(build.read(model).agg(F.count("*"), F.max(STAGED[model][2])).first())
+
+    before = {model: (build.read(model), *size(model)) for model in STAGED}
+    runs = run_build(build).runs
+    rows = []
+    for model, (stored, n, watermark) in before.items():
+        merged = inserted = 0
+        if model in runs and runs[model].published:
+            delta, merged = runs[model].result.delta, runs[model].result.delta_rows
+            inserted = delta.join(stored, STAGED[model][1], "left_anti").count()
+        n_after, watermark_after = size(model)
+        rows.append((number, TABLE_NAMES[model], n, n_after, watermark, watermark_after, merged, inserted))
+    return rows
+
+
+def continue_scheduled_builds(spark: SparkSession, folder: str, first_run: str = "2026-06-22 00:00:00", env: str | None = "prod") -> DataFrame:
+    """Two scheduled builds in a row and what each merged into the staged tables.
+
+    The first sees raw rows stamped up to ``first_run`` and starts from the staged tables in ``folder``; the second
+    sees all raw rows and continues from the tables that the first published.
+    """
+    catalog = Catalog.of_run(spark, "scheduled")
+    adopt_previous(catalog, folder)
+    rows = merge_report(Build(catalog, raw_tables(spark, folder, first_run), env), 1)
+    rows += merge_report(Build(catalog, raw_tables(spark, folder), env), 2)
+    return spark.createDataFrame(rows, MERGE_SCHEMA)
+
+
+def build_selected_model(
+    spark: SparkSession, folder: str, model: str = OPPORTUNITIES, full_refresh: bool = False, env: str | None = "prod"
+) -> DataFrame:
+    """Run, publish and check one model on the tables that stand published, leaving all others alone."""
+    catalog = Catalog.of_run(spark, "selected")
+    adopt_previous(catalog, folder)
+    return run_selected(Build(catalog, raw_tables(spark, folder), env, full_refresh), model).as_dataframe(spark)
+
+
+def run_selected(build: Build, model: str) -> BuildResult:
+    """One model and the checks declared on it, without source checks or other models."""
+    run = build.run_model(model)
+    tests = [(name, "test", "fail" if n else "pass", n) for name, n in run.failures.items()]
+    return BuildResult([(model, "model", "success", None), *tests], {model: run})
+
+
+def read_published(spark: SparkSession, database: str, table: str, role: str | None) -> DataFrame:
+    """A published table as ``role`` may see it: columns are masked by the tags stored with the table."""
+    df = spark.table(f"`{database}`.`{table}`")
+    return mask_columns(df, role, stored_classification(df.schema))
+
+
+def read_mart_after_build(spark: SparkSession, folder: str, role: str | None = "ANALYST", env: str | None = "prod") -> DataFrame:
+    """The forecast mart that another session finds after the scheduled build of accounts, opportunities and mart.
+
+    The mart of the run before is published first. The build replaces it only if all checks ahead of it pass.
+    """
+    catalog = Catalog.of_run(spark, "published")
+    adopt_previous(catalog, folder)
+    build = Build(catalog, raw_tables(spark, folder), env)
+    build.run_model(PIPELINE)
+    run_build(build, (ACCOUNTS, OPPORTUNITIES, PIPELINE))
+    return read_published(spark.newSession(), catalog.database, MART_TABLE, role)
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,35 +418,23 @@ TAG_SCHEMA = T.StructType(
 )
 
 
-def published_tags(store: TableStore, tables: list[str]) -> list[tuple[str, str, str, str]]:
-    """(table, column, tag, value) read back from the current version of each table."""
-    out = []
-    for name in tables:
-        df = store.read(name)
-        if df is not None:
-            out += [(name, c, tag, value) for c, tag, value in column_tags(df.schema)]
-    return out
+def published_tags(catalog: Catalog, tables: list[str]) -> list[tuple[str, str, str, str]]:
+    """(table, column, tag, value) read back from each published table."""
+    return [(name, c, tag, value) for name in tables for c, tag, value in column_tags(catalog.read(name).schema)]
 
 
 def revops_mart_column_tags(spark: SparkSession, folder: str, env: str | None = "prod") -> DataFrame:
-    """Tags carried by the built staged opportunities, mart and restricted revenue table in ``env``.
+    """Tags carried by the published staged opportunities, mart and restricted revenue table in ``env``.
 
-    The tables are built and published, then the staged opportunities are merged once more by a
-    second incremental run on the published table and tagged again; the tags are read back from the
-    written files.
+    Opportunities run twice, the second time as a merge into the published table. The tags are read back from the
+    tables as written.
     """
-    store = TableStore(spark, new_run_dir(spark, "tags"))
-    src = Sources(spark, folder)
-    tags = tags_of(OPPORTUNITY_CLASSIFICATION)
-    first = staging.stage_opportunities_incremental(src.opportunities_raw, src.opportunities_prev)
-    v = store.publish("opportunities", tag_columns(first.table, tags, env), watermark=first.watermark_after)
-    accounts = staging.stage_accounts_incremental(src.accounts_raw, src.accounts_prev).table
-    opportunities = store.read_version(v)
-    store.publish(MART_TABLE, tag_columns(pipeline_mart(opportunities, accounts), tags_of(MART_CLASSIFICATION), env))
-    store.publish("tag_demo", restricted_revenue(src.accounts_raw, env))
-    again = staging.stage_opportunities_incremental(src.opportunities_raw, opportunities, v.watermark)
-    store.publish("opportunities", tag_columns(again.table, tags, env), watermark=again.watermark_after)
-    rows = published_tags(store, ["opportunities", MART_TABLE, "tag_demo"])
+    catalog = Catalog.of_run(spark, "tags")
+    adopt_previous(catalog, folder)
+    build = Build(catalog, raw_tables(spark, folder), env)
+    for model in (ACCOUNTS, OPPORTUNITIES, PIPELINE, TAG_DEMO, OPPORTUNITIES):
+        build.run_model(model)
+    rows = published_tags(catalog, [TABLE_NAMES[m] for m in (OPPORTUNITIES, PIPELINE, TAG_DEMO)])
     return spark.createDataFrame(rows, TAG_SCHEMA)
 
 
@@ -356,21 +459,26 @@ def enforce_revops_mart_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Command line: ``python -m stagemart.plans.build deploy|full-refresh <input folder> [env]``.
+    """Run a build on the tables of a database and exit non-zero when any check fails.
+
+    python -m stagemart.plans.build deploy|full-refresh|accounts|opportunities|page_views|pipeline <input folder> <database> [env]
 
-    Prints one line per node and exits non-zero when any check fails.
+    ``deploy`` continues from the tables that the last build published in the database. A model's name runs only that
+    model. One line is printed for each node.
     """
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) < 2 or args[0] not in ("deploy", "full-refresh"):
+    if len(args) < 3 or args[0] not in ("deploy", "full-refresh", *STAGED, PIPELINE):
         print(main.__doc__)
         return 2
     spark = SparkSession.builder.getOrCreate()
-    env = args[2] if len(args) > 2 else "prod"
-    store = TableStore(spark, new_run_dir(spark, args[0]))
-    result = run_build(spark, args[1], store, full_refresh=args[0] == "full-refresh", env=env)
+    what, folder, database, env = (*args, "prod")[:4]
+    catalog = Catalog(spark, database)
+    if what != "full-refresh":
+        adopt_previous(catalog, folder)
+    build = Build(catalog, raw_tables(spark, folder), env, full_refresh=what == "full-refresh")
+    result = run_build(build) if what in ("deploy", "full-refresh") else run_selected(build, what)
     for node in result.nodes:
         print("\t".join("" if x is None else str(x) for x in node))
-    print(f"tables published under {store.root}")
     return 1 if result.failed else 0
 
 

@@ -92,11 +92,6 @@ def publishable_mart(opportunities: DataFrame, accounts: DataFrame, env: str | N
     return tag_columns(mart, tags_of(MART_CLASSIFICATION), env)
 
 
-def mart_as_role(mart: DataFrame, role: str | None) -> DataFrame:
-    """The mart as a consumer with ``role`` reads it: financial columns NULL unless exempt."""
-    return mask_columns(mart, role, MART_CLASSIFICATION)
-
-
 def opportunities_as_role(opportunities: DataFrame, role: str | None) -> DataFrame:
     """Staged opportunities as a build under ``role`` stores them (the mask applies to the builder)."""
     return mask_columns(opportunities, role, OPPORTUNITY_CLASSIFICATION)
@@ -111,18 +106,11 @@ def restricted_revenue(accounts_raw: DataFrame, env: str | None = "prod") -> Dat
     return tag_columns(out, tags_of(RESTRICTED_REVENUE_CLASSIFICATION), env)
 
 
-def restricted_revenue_as_role(revenue: DataFrame, role: str | None) -> DataFrame:
-    """``revenue_amount`` as ``role`` sees it: real for ADMIN only."""
-    return mask_columns(revenue, role, RESTRICTED_REVENUE_CLASSIFICATION)
-
-
 __all__ = [
     "MART_CONTRACT",
     "MART_TABLE",
-    "mart_as_role",
     "opportunities_as_role",
     "pipeline_mart",
     "publishable_mart",
     "restricted_revenue",
-    "restricted_revenue_as_role",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagemart.functions.payload import parse_payload, payload_columns, payload_is_object
+from stagemart.functions.payload import parse_payload, payload_columns, payload_is_object, whole_payload
 from stagemart.functions.text import clean_string
 from stagemart.operators.cleaning import (
     carry_lineage,
@@ -97,7 +97,7 @@ def stage_accounts_incremental(raw: DataFrame, previous: DataFrame, watermark: s
     """Upsert accounts synced after the staged watermark into the previous staged table."""
     w = high_watermark(previous, SYNC_STAMP) if watermark is None else watermark
     delta, n, top = materialise(account_delta(raw, w), SYNC_STAMP)
-    table = merge_upsert(previous, delta, ACCOUNT_KEY, n)
+    table = merge_upsert(previous, delta, ACCOUNT_KEY)
     return IncrementalResult(table, delta, n, w, advance(w, top))
 
 
@@ -138,7 +138,7 @@ def stage_opportunities_incremental(raw: DataFrame, previous: DataFrame, waterma
     """
     w = high_watermark(previous, SYNC_STAMP) if watermark is None else watermark
     delta, n, top = materialise(opportunity_delta(raw, w), SYNC_STAMP)
-    table = merge_upsert(previous, delta, OPPORTUNITY_KEY, n)
+    table = merge_upsert(previous, delta, OPPORTUNITY_KEY)
     return IncrementalResult(table, delta, n, w, advance(w, top))
 
 
@@ -153,6 +153,7 @@ def typed_page_views(raw: DataFrame, carry: list[str] | None = None) -> DataFram
     """
     carry = list(carry or [])
     parsed = raw.select(*RAW_PAGE_VIEW_COLUMNS, *carry, parse_payload("payload").alias("_v"))
+    parsed = parsed.withColumn("_v", whole_payload("payload", F.col("_v")))
     v = F.col("_v")
     fields = payload_columns(v)
     valid = (
@@ -213,13 +214,13 @@ def page_view_delta(
 ) -> tuple[DataFrame, int, str | None]:
     """The rows an incremental run merges: new events and events whose business fields changed.
 
-    The in-load winners are materialised and counted first, so the comparison with the (large)
-    previous table can broadcast them when they are few; the result is materialised as well.
+    The in-load winners are written first, so that Spark can broadcast them to the (large) previous
+    table when they are small; the result is written as well.
     """
     winners, n, top = materialise(page_view_winners_after(raw, watermark, partition_column), LOAD_STAMP)
     if previous is None:
         return winners, n, top
-    return materialise(changed_rows(winners, previous, PAGE_VIEW_KEY, PAGE_VIEW_COMPARED, n), LOAD_STAMP)
+    return materialise(changed_rows(winners, previous, PAGE_VIEW_KEY, PAGE_VIEW_COMPARED), LOAD_STAMP)
 
 
 def stage_page_views_incremental(
@@ -232,7 +233,7 @@ def stage_page_views_incremental(
     """
     w = high_watermark(previous, LOAD_STAMP) if watermark is None else watermark
     delta, n, top = page_view_delta(raw, previous, w, partition_column)
-    table = merge_upsert(previous, delta, PAGE_VIEW_KEY, n)
+    table = merge_upsert(previous, delta, PAGE_VIEW_KEY)
     return IncrementalResult(table, delta, n, w, advance(w, top))
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stagemart.operators.dedup import latest_per_key
 from stagemart.operators.incremental import advance, materialise, merge_upsert
 from stagemart.plans import staging
 from stagemart.sources.store import TableStore
@@ -50,11 +52,14 @@ class OpportunityBatchSink:
         if self.store.has_batch(TABLE, batch_id):
             return
         before = self.store.latest_before(TABLE, batch_id)
-        live, n, top = materialise(staging.project_opportunities(batch), staging.SYNC_STAMP)
+        # One batch can hold several changes of a record; the last one counts.
+        last = [F.col(c).desc() for c in (staging.SYNC_STAMP, "last_modified_date")]
+        changes = latest_per_key(staging.project_opportunities(batch), staging.OPPORTUNITY_KEY, last)
+        live, n, top = materialise(changes, staging.SYNC_STAMP)
         if n == 0:
             return
         previous = None if before is None else self.store.read_version(before)
-        table = merge_upsert(previous, live, staging.OPPORTUNITY_KEY, n)
+        table = merge_upsert(previous, live, staging.OPPORTUNITY_KEY)
         watermark = advance(before.watermark, top) if before is not None and before.watermark else top
         self.store.publish(TABLE, table, watermark=watermark, batch_id=batch_id)
 

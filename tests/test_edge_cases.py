@@ -226,14 +226,35 @@ def test_write_table_refuses_to_overwrite_its_own_input(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "u")).count() == 5
 
 
-def test_append_new_columns_adds_typed_nulls(spark):
-    from stagemart.operators.incremental import append_new_columns
-
-    target = spark.createDataFrame([("a",)], "k string")
-    delta = spark.createDataFrame([("b", dt.datetime(2026, 1, 1))], "k string, t timestamp_ntz")
-    out = append_new_columns(target, delta)
-    assert out.columns == ["k", "t"] and out.first().t is None
-    assert out.schema["t"].dataType.simpleString() == "timestamp_ntz"
+def test_merge_keeps_columns_that_only_the_target_has(spark):
+    from stagemart.operators.incremental import merge_upsert
+
+    target = spark.createDataFrame([("a", 1, "kept"), ("b", 2, "kept too"), (None, 3, "no key")], "k string, n int, own string")
+    delta = spark.createDataFrame([("a", 10, T(2026, 1, 1)), ("c", 30, None), (None, 40, None)], "k string, n int, t timestamp_ntz")
+    out = merge_upsert(target, delta, "k")
+    assert out.columns == ["k", "n", "t", "own"] and out.schema["t"].dataType.simpleString() == "timestamp_ntz"
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [("a", 10, T(2026, 1, 1), "kept"), ("b", 2, None, "kept too"), ("c", 30, None, None), (None, 3, None, "no key"), (None, 40, None, None)],
+        key=str,
+    )
+
+
+def test_merge_refuses_a_key_that_comes_twice(spark):
+    from stagemart.operators.incremental import merge_upsert
+
+    target = spark.createDataFrame([("a", 1)], "k string, n int")
+    delta = spark.createDataFrame([("b", 1), ("b", 2)], "k string, n int")
+    with pytest.raises(Exception, match="holds this k twice: b"):
+        merge_upsert(target, delta, "k").collect()
+
+
+def test_text_after_the_payload_makes_it_invalid(spark):
+    # Made-up payloads that begin with a valid object.
+    whole = '{"user_id":"u"}'
+    tails = ["", "  \n", " garbage", " {}", ",0", ", null", "]", "] x [", "}", ',"a":1', ",0]"]
+    rows = [(f"e{i}", "a", T(2026, 1, 1), whole + tail, "f", T(2026, 1, 2)) for i, tail in enumerate(tails)]
+    got = {r.event_id: (r.payload_ok, r.valid) for r in staging.read_raw_page_views(pv(spark, rows)).collect()}
+    assert got == {f"e{i}": (i < 2, i < 2) for i in range(len(tails))}
 
 
 def test_model_entry_points(spark, sf0001):

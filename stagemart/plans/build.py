@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from stagemart.functions.measures import ACCEPTED_STAGES, STAGE_BUCKETS
 from stagemart.operators.governance import column_tags, mask_columns, stored_classification, tag_columns
-from stagemart.operators.incremental import IncrementalResult, merge_upsert, ntz_literal
+from stagemart.operators.incremental import IncrementalResult, ntz_literal
 from stagemart.operators.quality import (
     accepted_values_failures,
     contract_lines,
@@ -33,7 +33,7 @@ from stagemart.operators.quality import (
 )
 from stagemart.plans import staging
 from stagemart.plans.context import Staging
-from stagemart.plans.loads import EVENT_DATE, touched_event_dates, with_event_date
+from stagemart.plans.event_dates import EVENT_DATE, changed_dates, with_event_date
 from stagemart.plans.mart import (
     MART_CONTRACT,
     MART_TABLE,
@@ -236,7 +236,7 @@ class Build:
             if model == OPPORTUNITIES:
                 df = tag_columns(df, tags_of(OPPORTUNITY_CLASSIFICATION), self.env)
             elif model == PAGE_VIEWS:
-                df, parts = self._page_view_dates(df, previous, result)
+                df, parts = (with_event_date(df), {"by": EVENT_DATE}) if result is None else changed_dates(self.catalog, PAGE_VIEWS, result.delta)
         return self.publish(model, df, result, **parts)
 
     def publish(self, model: str, df: DataFrame, result: IncrementalResult | None = None, **parts) -> ModelRun:
@@ -252,15 +252,6 @@ class Build:
             self.catalog.switch(table, version)
         return ModelRun(written.drop(EVENT_DATE), failures, sound, result)
 
-    def _page_view_dates(self, df: DataFrame, previous: DataFrame | None, result: IncrementalResult | None) -> tuple[DataFrame, dict]:
-        """Page views by event date. An incremental run writes only the dates where it changes rows."""
-        if result is None or not self.catalog.is_parted(TABLE_NAMES[PAGE_VIEWS], EVENT_DATE):
-            return with_event_date(df), {"by": EVENT_DATE}
-        dates = touched_event_dates(result.delta, previous)
-        before = previous.where(F.col(EVENT_DATE).isin(dates)).drop(EVENT_DATE)
-        content = merge_upsert(before, result.delta, staging.PAGE_VIEW_KEY)
-        return with_event_date(content), {"by": EVENT_DATE, "replaced": dates}
-
 
 @dataclass
 class BuildResult:

@@ -65,10 +65,14 @@ def enrich_with_accounts(opportunities: DataFrame, accounts: DataFrame) -> DataF
     return enrich_left(opportunities, accounts, "account_id", ACCOUNT_CONTEXT)
 
 
-def pipeline_mart(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per staged opportunity: account context plus days to close, bucket and weighted amount."""
+def pipeline_mart(opportunities: DataFrame, accounts: DataFrame, *lead: str) -> DataFrame:
+    """One row per staged opportunity: account context plus days to close, bucket and weighted amount.
+
+    Columns of ``opportunities`` named in ``lead`` come first.
+    """
     o = enrich_with_accounts(opportunities, accounts)
     return o.select(
+        *lead,
         "opportunity_id",
         "account_id",
         "account_name",

@@ -13,7 +13,14 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 _MARKER = re.compile(r"@([A-Za-z_][A-Za-z0-9_]*)@")
 
-BUILT_VIEWS = {"revops_mart": "mart", "previous_revops_mart": "previous_mart", "staged_page_views": "page_views"}
+BUILT_VIEWS = {
+    "revops_mart": "mart",
+    "previous_revops_mart": "previous_mart",
+    "staged_page_views": "page_views",
+    "staged_accounts": "accounts",
+    "staged_opportunities": "opportunities",
+    "pipeline_history": "pipeline_snapshot_history",
+}
 
 
 def available() -> list[str]:

@@ -55,6 +55,7 @@ RAW_PAGE_VIEW_COLUMNS = ["event_id", "account_id", "event_timestamp", "payload",
 
 ACCOUNT_KEY, OPPORTUNITY_KEY, PAGE_VIEW_KEY = "account_id", "opportunity_id", "event_id"
 SYNC_STAMP, LOAD_STAMP = "_fivetran_synced", "_loaded_at"
+LOAD_DATE = "load_date"  # partition column of a raw log that is stored by load date
 
 # Business fields compared to decide whether a re-delivered page view changed; lineage is ignored.
 PAGE_VIEW_COMPARED = [
@@ -204,7 +205,12 @@ def stage_page_views_full(raw: DataFrame) -> DataFrame:
 
 
 def page_view_winners_after(raw: DataFrame, watermark: str, partition_column: str | None = None) -> DataFrame:
-    """Winners among valid raw rows loaded strictly after ``watermark``."""
+    """Winners among valid raw rows loaded strictly after ``watermark``.
+
+    A log stored by load date is read from the watermark's date on.
+    """
+    if partition_column is None and LOAD_DATE in raw.columns:
+        partition_column = LOAD_DATE
     fresh = incremental_filter(raw, LOAD_STAMP, watermark, partition_column)
     return winning_page_views(typed_page_views(fresh)).drop("payload")
 

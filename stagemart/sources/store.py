@@ -36,12 +36,13 @@ def unescape_partition_value(text: str) -> str:
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. When none is set, a folder under
-    the session's warehouse location (the shared storage Spark writes tables to) is used and
-    registered as the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, which must be set there. A local session without
+    one uses a folder under its warehouse, registered as the checkpoint folder as well.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
     if not d:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         d = f"{warehouse}/_stagemart_checkpoints"
@@ -85,12 +86,15 @@ class TableStore:
         return self._path(p).getFileSystem(self._conf)
 
     def _write_text(self, p: str, text: str) -> None:
-        fs = self._fs(p)
-        out = fs.create(self._path(p), False)
+        """Create a file that appears under its name only when it is complete."""
+        fs, part = self._fs(p), self._path(p + ".part")
+        out = fs.create(part, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if not fs.rename(part, self._path(p)):
+            raise OSError(f"cannot create {p}")
 
     def _read_text(self, p: str) -> str:
         fs = self._fs(p)
@@ -142,11 +146,7 @@ class TableStore:
         versions = self.history(table)
         if not versions:
             return None
-        frames = [self.read_version(v) for v in versions]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self.spark.read.schema(self.read_version(versions[0]).schema).parquet(*[v.path for v in versions])
 
     def versions(self, table: str) -> list[str]:
         return [n[: -len(".json")] for n in self._list(f"{self.root}/{table}/{_COMMITS}") if n.endswith(".json")]
@@ -227,7 +227,3 @@ class TableStore:
             version,
             {"path": path, PARTITIONS: parts, "partition_column": by, "schema": schema.json(), "watermark": watermark, **meta},
         )
-
-    def commit_written(self, table: str, version: str, path: str, watermark: str | None = None, **meta) -> Version:
-        """Commit a version folder that a caller wrote itself (for example from foreachBatch)."""
-        return self._commit(table, version, {"path": path, "watermark": watermark, **meta})

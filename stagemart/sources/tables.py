@@ -19,6 +19,8 @@ PAGE_VIEW_RAW = "page_view_raw"
 ACCOUNT_STAGED_PREV = "account_staged_prev"
 OPPORTUNITY_STAGED_PREV = "opportunity_staged_prev"
 PAGE_VIEW_STAGED_PREV = "page_view_staged_prev"
+# Staged opportunities as earlier runs left them, one snapshot for each run date.
+OPPORTUNITY_STAGED_HISTORY = "opportunity_staged_history"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -88,5 +90,9 @@ class Sources:
     def page_views_prev(self) -> DataFrame:
         return self._read(PAGE_VIEW_STAGED_PREV)
 
+    @property
+    def opportunity_history(self) -> DataFrame:
+        return self._read(OPPORTUNITY_STAGED_HISTORY)
+
     def path(self, name: str) -> str:
         return table_path(self.folder, name)

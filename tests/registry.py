@@ -1,8 +1,8 @@
 """Query name -> job function, found by name in the plan modules (each job is named after its query)."""
 
-from stagemart.plans import audits, build, engagement, forecast, loads, staging_jobs
+from stagemart.plans import audits, build, engagement, forecast, loads, profiles, raw_log, snapshots, staging_jobs, usage
 
-MODULES = [staging_jobs, forecast, audits, engagement, build, loads]
+MODULES = [staging_jobs, forecast, audits, engagement, build, loads, profiles, raw_log, snapshots, usage]
 
 
 def job(name):

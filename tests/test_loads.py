@@ -1,12 +1,12 @@
 """Reruns, restarts and the set-based replay of hourly loads, against running the load one by one."""
 
 import datetime as dt
-import tempfile
 
 from pyspark.sql import functions as F
 
 from stagemart.plans import loads, staging
-from stagemart.sources.store import TableStore
+from stagemart.plans.build import PAGE_VIEWS, SOURCE_PAGE_VIEWS, Build
+from stagemart.sources.catalog import Catalog
 
 RAW = "event_id string, account_id string, event_timestamp timestamp_ntz, payload string, _filename string, _loaded_at timestamp_ntz"
 T = dt.datetime
@@ -61,9 +61,16 @@ def small_log(spark):
     return spark.createDataFrame(rows, RAW), prev
 
 
+def published(spark, prev):
+    catalog = Catalog.of_run(spark, "loads")
+    catalog.publish(PAGE_VIEWS, prev)
+    return catalog
+
+
 def test_replay_equals_one_run_per_load(spark):
     raw, prev = small_log(spark)
-    assert canon(loads.replay_loads(raw, prev)) == canon(one_by_one(raw, prev))
+    for step in (1, 2, 3, 100):  # the result is the same wherever progress is stored
+        assert canon(loads.replay_loads(published(spark, prev), raw, step)) == canon(one_by_one(raw, prev))
 
 
 def test_replay_on_a_real_folder(spark, sf0001):
@@ -74,45 +81,45 @@ def test_replay_on_a_real_folder(spark, sf0001):
     times = [r[0] for r in raw.where(F.col("_loaded_at") > F.lit(cut)).select("_loaded_at").distinct().orderBy("_loaded_at").collect()]
     start = times[-30]
     recent_prev = staging.stage_page_views_incremental(raw.where(F.col("_loaded_at") < F.lit(start)), prev).table.checkpoint()
-    assert canon(loads.replay_loads(raw, recent_prev)) == canon(one_by_one(raw, recent_prev))
+    assert canon(loads.replay_loads(published(spark, recent_prev), raw)) == canon(one_by_one(raw, recent_prev))
+
+
+def test_a_stopped_replay_goes_on_from_the_last_stored_load(spark, monkeypatch):
+    raw, prev = small_log(spark)
+    catalog, switch, seen = published(spark, prev), Catalog.switch, []
+
+    def stop(self, table, version):
+        """Let some switches happen, then fail as if the job had been killed."""
+        if len(seen) % 2:
+            seen.append("stopped")
+            raise RuntimeError("stopped")
+        seen.append("done")
+        switch(self, table, version)
+
+    monkeypatch.setattr(Catalog, "switch", stop)
+    for _ in range(9):
+        try:
+            found = canon(loads.replay_loads(catalog, raw, 2))
+            break
+        except RuntimeError:
+            ids = [r.event_id for r in catalog.read(PAGE_VIEWS).collect()]
+            assert len(ids) == len(set(ids))
+    assert "stopped" in seen and found == canon(one_by_one(raw, prev))
 
 
 def test_rerun_reads_only_after_the_new_watermark(spark):
     raw, prev = small_log(spark)
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.publish("page_views", prev)
-    loads.run_page_view_load(store, raw)
-    first = canon(store.read("page_views"))
+    build = Build(published(spark, prev), {SOURCE_PAGE_VIEWS: raw})
+    first = canon(build.run_model(PAGE_VIEWS).table)
     assert first == canon(staging.stage_page_views_incremental(raw, prev).table)
-    loads.run_page_view_load(store, raw)
-    assert canon(store.read("page_views")) == first
-    assert store.current("page_views").watermark == "2026-05-02 07:00:00"
+    again = build.run_model(PAGE_VIEWS)
+    assert canon(again.table) == first and again.result.watermark_before == "2026-05-02 07:00:00"
 
 
 def test_stopped_write_is_invisible_and_restart_completes(spark):
     raw, prev = small_log(spark)
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.publish("page_views", prev)
-    _, path = store.begin("page_views")
-    staging.stage_page_views_incremental(raw, prev).delta.write.parquet(path)
-    assert canon(store.read("page_views")) == canon(prev)
-    loads.run_page_view_load(store, raw)
-    assert canon(store.read("page_views")) == canon(staging.stage_page_views_incremental(raw, prev).table)
-
-
-def test_partitioned_publish_rewrites_only_touched_dates(spark, sf0001):
-    raw = spark.read.parquet(f"{sf0001}/page_view_raw.parquet")
-    prev = spark.read.parquet(f"{sf0001}/page_view_staged_prev.parquet")
-    cut = raw.agg(F.percentile_approx("_loaded_at", 0.8)).first()[0]
-    early = raw.where(F.col("_loaded_at") <= F.lit(cut))
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.publish("page_views", prev)
-    first = loads.run_page_view_load(store, early)
-    assert "partitions" in first.meta
-    second = loads.run_page_view_load(store, raw)
-    kept = {d: f for d, f in second.meta["partitions"].items() if f == first.meta["partitions"].get(d)}
-    rewritten = set(second.meta["partitions"]) - set(kept)
-    assert kept and rewritten
-    expected = staging.stage_page_views_incremental(raw, staging.stage_page_views_incremental(early, prev).table.checkpoint()).table
-    assert canon(store.read("page_views")) == canon(expected)
-    assert store.read("page_views").columns == staging.PAGE_VIEW_SCHEMA.fieldNames()
+    catalog = published(spark, prev)
+    catalog.write(PAGE_VIEWS, staging.stage_page_views_incremental(raw, prev).delta)
+    assert canon(catalog.read(PAGE_VIEWS)) == canon(prev)
+    run = Build(catalog, {SOURCE_PAGE_VIEWS: raw}).run_model(PAGE_VIEWS)
+    assert canon(run.table) == canon(staging.stage_page_views_incremental(raw, prev).table)

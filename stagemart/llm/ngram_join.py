@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagemart.llm.batches import map_texts
 from stagemart.llm.components import connected_components
+from stagemart.llm.saved import saved
 from stagemart.llm.words import mix, split_words, windows
-from stagemart.sources.store import shared_work_dir
 from stagemart.sources.tables import scan_raw
 
 WORDS = 5
@@ -218,9 +218,7 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
     ``doc_id`` stays NULL and never names a component unless no other is there. ``crowd`` sets how the work
     is laid out, never its result.
     """
-    spark = docs.sparkSession
-    shared_work_dir(spark)
-    order = spark.sparkContext.broadcast(_order_table(docs, size))
+    order = docs.sparkSession.sparkContext.broadcast(_order_table(docs, size))
 
     def summaries():
         def run(batch):
@@ -230,8 +228,16 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
         return run
 
     def last_shingles():
+        done = set()  # a class sends its keys once for each task, however many copies the task holds
+
         def run(batch):
             sets = [s for s in shingle_sets(batch.column("text"), size) if len(s)]
+            new = []
+            for s, name in zip(sets, _class_ids(sets).tolist()):
+                if name not in done:
+                    done.add(name)
+                    new.append(s)
+            sets = new
             keys, lengths = [], [len(s) for s in sets]
             for s in sets:
                 ordered = _common_first(s, order.value)[::-1]
@@ -253,11 +259,14 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
 
         return run
 
-    members = map_texts(docs, "doc_id long, n_shingles long, class long", summaries).checkpoint()
+    members = saved(map_texts(docs, "doc_id long, n_shingles long, class long", summaries))
     classes = members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    keys = map_texts(docs, "key long, class long, n int, place int", last_shingles)
-    shared = keys.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min(F.struct("n", "class", "place")).alias("head"))
-    keys = keys.distinct().join(shared.where("low <> high").select("key", "head"), "key").checkpoint()
+    # Keys are exchanged once. Next to each other, those of a single class are seen and dropped.
+    of_key = Window.partitionBy("key")
+    keys = map_texts(docs, "key long, class long, n int, place int", last_shingles).repartition("key")
+    keys = keys.withColumns({"other": F.max("class").over(of_key), "head": F.min(F.struct("n", "class", "place")).over(of_key)})
+    keys = keys.withColumn("low", F.min("class").over(of_key)).where("low <> other").drop("low", "other")
+    keys = saved(keys.dropDuplicates(["key", "class"]))
 
     def possible(a_n: str, a_place: str, b_n: str, b_place: str) -> str:
         # A shared key splits both sets in two, and each half shares at most its shorter side.
@@ -265,14 +274,14 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
         return f"{100 + percent} * ({most}) >= {percent} * ({a_n} + {b_n})"
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        wanted = wanted.distinct().join(classes, "class").select("doc_id").distinct()
+        wanted = saved(wanted.distinct().join(classes, "class").select("doc_id").distinct())
         chosen = docs.select("doc_id", "text").join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi")
-        return map_texts(chosen, "class long, shingles array<long>", full_sets).dropDuplicates(["class"])
+        return saved(map_texts(chosen, "class long, shingles array<long>", full_sets).dropDuplicates(["class"]))
 
     both = F.explode(F.array("a", "b")).alias("class")
     stars = keys.where("class <> head.class").where(possible("n", "place", "head.n", "head.place"))
-    stars = stars.select(F.col("class").alias("a"), F.col("head.class").alias("b")).distinct().checkpoint()
-    links = _similar(stars, sets_of(stars.select(both)), percent).checkpoint()
+    stars = saved(stars.select(F.col("class").alias("a"), F.col("head.class").alias("b")).distinct())
+    links = saved(_similar(stars, sets_of(stars.select(both)), percent))
     found = connected_components(links)
 
     # Classes of one key that are still apart: each outside the key's largest component against all others.
@@ -281,7 +290,7 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
         F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("joined"), F.sum("count").alias("members")
     )
     largest = largest.where("joined < members").selectExpr("key", "main", f"(members - joined) * members > {crowd} as crowded")
-    labelled = labelled.join(largest, "key").select("key", "class", "n", "place", "component", "main", "crowded").checkpoint()
+    labelled = saved(labelled.join(largest, "key").select("key", "class", "n", "place", "component", "main", "crowded"))
     crowded, labelled = labelled.where("crowded"), labelled.where("not crowded")
     outside = labelled.where("component <> main").select("key", *[F.col(c).alias(f"a_{c}") for c in ("class", "n", "place", "component")])
     rest = (
@@ -292,7 +301,7 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
         .distinct()
     )
     tested = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    rest = rest.join(tested, ["a", "b"], "left_anti").checkpoint()
+    rest = saved(rest.join(tested, ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(rest, sets_of(rest.select(both)), percent))
     links = links.unionByName(_similar_in_blocks(crowded, sets_of(crowded.select("class")), percent))
 

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagemart.llm.batches import map_texts
-from stagemart.sources.store import shared_work_dir
 from stagemart.sources.tables import scan_raw
 
 SIZE = 1024
 UNKNOWN = "und"
-FENCE = 3  # a score is too low this many quartile ranges below the lower quartile
-LEAST_TEXTS = 20  # texts needed to learn a limit
+CHANCE = 3 / SIZE**0.5  # unrelated vectors have cosines of 0 with a deviation of 1 / sqrt(SIZE)
+LEAST_LENGTH = 200  # characters below which a text says too little to be called foreign
 _UNIT = 1_000_000  # unit vectors are summed as whole numbers, so that sums don't depend on their order
 _RUNS = 4096  # runs and texts are multiplied in blocks of this many runs
 _TEXTS = 256
@@ -127,37 +126,21 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def score_limits(scored: DataFrame) -> dict[int, float]:
-    """The least usual score for each class of length, from ``scored(length, score)`` of texts in known languages.
+def foreign_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of the rows of ``docs(doc_id, text, lang)`` whose text is in none of their languages.
 
-    Short texts score low in any language, so each length has its own limit; classes of few texts have none.
+    These are texts without letters, and texts of ``LEAST_LENGTH`` or more that are no nearer to any language than
+    chance brings unrelated vectors. Shorter texts, and those that only repeat a word or shout, stay out of it. Languages
+    are learned from the rows that name theirs and are not held out; with none to learn from, only texts without
+    letters are foreign.
     """
-    # Rounded scores have few values, so exact quartiles need little memory.
-    quartiles = F.percentile(F.round("score", 3), F.array(F.lit(0.25), F.lit(0.75))).alias("q")
-    found = scored.groupBy("length").agg(quartiles, F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
-    return {r.length: r.q[0] - FENCE * (r.q[1] - r.q[0]) for r in found.collect()}
-
-
-def known_languages(docs: DataFrame) -> DataFrame:
-    """``doc_id, known`` for ``docs(doc_id, text, lang)``: whether the text is in one of their languages.
-
-    Equal ids must stand for equal texts; rows may repeat.
-
-    Prototypes are learned from rows that name their language, without those held out; the held-out ones show
-    which scores are usual for a length. A text far below them is in no known language. Where there is nothing
-    to learn from, every text with letters counts as known.
-    """
-    shared_work_dir(docs.sparkSession)
     has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    silent = docs.where(~has_letters).select("doc_id")
     languages, prototypes = learn_prototypes(docs.where(~held_out()))
     if not languages:
-        return docs.select("doc_id", has_letters.alias("known"))
-    lengths = docs.select("doc_id", F.floor(F.log2(F.length("text") + 1)).cast("int").alias("length"), "lang", has_letters.alias("letters")).distinct()
-    scored = identify(docs, languages, prototypes).join(lengths, "doc_id").checkpoint()
-    limits = score_limits(scored.where(held_out() & (F.col("lang") == F.col("lang_pred"))))
-    # A length without a limit takes that of the next shorter one.
-    least = F.coalesce(*[F.when(F.col("length") >= n, F.lit(limits[n])) for n in sorted(limits, reverse=True)], F.lit(0.0))
-    return scored.select("doc_id", (F.col("letters") & (F.col("score") >= least)).alias("known"))
+        return silent
+    scored = identify(docs.where(has_letters & (F.length("text") >= LEAST_LENGTH)), languages, prototypes)
+    return silent.unionByName(scored.where(F.col("score") < (1 + CHANCE) / 2).select("doc_id"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ Subpackages:
 * ``sources``   -- reading input tables and the versioned table store that publishes results atomically.
 * ``functions`` -- column expressions (text normalisation, payload extraction, forecast measures).
 * ``operators`` -- DataFrame-to-DataFrame building blocks (watermarks, upserts, change detection,
-  deduplication, data checks, tags and masks, sketches, sampling).
+  deduplication, data checks, tags and masks, sampling).
 * ``plans``     -- the staging models, the forecast mart, reports and the build runs composed from them.
 * ``streaming`` -- Structured Streaming versions of the staging and alerting jobs.
 """

@@ -13,7 +13,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stagemart.functions.measures import null_sentinel
 from stagemart.sources.store import new_run_dir

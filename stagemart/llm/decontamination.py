@@ -14,7 +14,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stagemart.llm.batches import map_texts
 from stagemart.llm.words import split_words, windows

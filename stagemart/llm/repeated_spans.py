@@ -53,11 +53,11 @@ class Paths:
     anchors: np.ndarray
 
 
-def text_paths(words: Words, span: int) -> Iterator[Paths]:
-    """The paths of every text that has ``span`` words or more."""
+def text_paths(words: Words, span: int, wanted: np.ndarray | None = None) -> Iterator[Paths]:
+    """The paths of every text, or of those ``wanted`` marks, that has ``span`` words or more."""
     hashes = words.hashes()
     for row, (a, b) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist())):
-        if b - a < span:
+        if b - a < span or (wanted is not None and not wanted[row]):
             continue
         edges, anchors = windows(hashes[a:b], span), _anchors(hashes[a:b], span)
         at = np.arange(len(edges))
@@ -119,11 +119,11 @@ def _kept_words(docs: DataFrame, span: int) -> DataFrame:
     def make():
         def run(batch):
             words, repeats = split_words(batch.column("text")), batch.column("repeats")
-            found = {p.row: p for p in text_paths(words, span)}
+            found = {p.row: p for p in text_paths(words, span, repeats.is_valid().to_numpy(False))}
             out = {"n_words": [], "n_removed": [], "kept_sha256": [], "kept_text": []}
             for row, (a, b) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist())):
                 change = np.zeros(b - a + 1, np.int64)
-                if repeats[row].is_valid:
+                if row in found:
                     paths, gone = found[row], repeats[row].values
                     path, first, last = (gone.field(i).to_numpy() for i in range(3))
                     order = np.argsort(path, kind="stable")
@@ -134,7 +134,7 @@ def _kept_words(docs: DataFrame, span: int) -> DataFrame:
                     np.add.at(change, start + first[at], 1)
                     np.add.at(change, np.minimum(start + last[at], end - 1) + span, -1)
                 kept = np.cumsum(change[:-1]) == 0
-                text = b" ".join([words.text(a + i) for i in np.flatnonzero(kept).tolist()])
+                text = words.joined(a + np.flatnonzero(kept))
                 out["n_words"].append(b - a)
                 out["n_removed"].append(int((~kept).sum()))
                 out["kept_sha256"].append(hashlib.sha256(text).hexdigest())

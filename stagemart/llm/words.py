@@ -77,6 +77,18 @@ class Words:
     def text(self, i: int) -> bytes:
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
+    def joined(self, chosen: np.ndarray) -> bytes:
+        """The words at these ascending places, all of one row, joined by one space."""
+        if not len(chosen):
+            return b""
+        first, last = self.starts[chosen[0]], self.ends[chosen[-1]]
+        change = np.zeros(last - first + 1, np.int8)
+        change[self.starts[chosen] - first] += 1
+        change[self.ends[chosen[:-1]] - first + 1] -= 1  # with the white space behind each word but the last
+        out = self.data[first:last][np.cumsum(change[:-1], dtype=np.int8) > 0]
+        out[_SPACE[out]] = 0x20
+        return out.tobytes()
+
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offset of each row, NULL rows being empty."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagemart.llm.saved import saved
+from stagemart.llm.saved import drop_saved, saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
+        last = edges
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
@@ -28,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("a <> b")
             .distinct()
         )
+        drop_saved(last)
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             break

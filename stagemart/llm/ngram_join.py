@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stagemart.llm.batches import map_texts
 from stagemart.llm.components import connected_components
-from stagemart.llm.saved import saved
+from stagemart.llm.saved import drop_saved, saved
 from stagemart.llm.words import mix, split_words, windows
 from stagemart.sources.tables import scan_raw
 
@@ -276,12 +276,16 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
     def sets_of(wanted: DataFrame) -> DataFrame:
         wanted = saved(wanted.distinct().join(classes, "class").select("doc_id").distinct())
         chosen = docs.select("doc_id", "text").join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi")
-        return saved(map_texts(chosen, "class long, shingles array<long>", full_sets).dropDuplicates(["class"]))
+        sets = saved(map_texts(chosen, "class long, shingles array<long>", full_sets).dropDuplicates(["class"]))
+        drop_saved(wanted)
+        return sets
 
     both = F.explode(F.array("a", "b")).alias("class")
     stars = keys.where("class <> head.class").where(possible("n", "place", "head.n", "head.place"))
     stars = saved(stars.select(F.col("class").alias("a"), F.col("head.class").alias("b")).distinct())
-    links = saved(_similar(stars, sets_of(stars.select(both)), percent))
+    sets = sets_of(stars.select(both))
+    links = saved(_similar(stars, sets, percent))
+    drop_saved(sets)
     found = connected_components(links)
 
     # Classes of one key that are still apart: each outside the key's largest component against all others.
@@ -291,10 +295,11 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
     )
     largest = largest.where("joined < members").selectExpr("key", "main", f"(members - joined) * members > {crowd} as crowded")
     labelled = saved(labelled.join(largest, "key").select("key", "class", "n", "place", "component", "main", "crowded"))
-    crowded, labelled = labelled.where("crowded"), labelled.where("not crowded")
-    outside = labelled.where("component <> main").select("key", *[F.col(c).alias(f"a_{c}") for c in ("class", "n", "place", "component")])
+    drop_saved(keys)
+    crowded, apart = labelled.where("crowded"), labelled.where("not crowded")
+    outside = apart.where("component <> main").select("key", *[F.col(c).alias(f"a_{c}") for c in ("class", "n", "place", "component")])
     rest = (
-        outside.join(labelled, "key")
+        outside.join(apart, "key")
         .where("a_component <> component and (component = main or a_class > class)")
         .where(possible("a_n", "a_place", "n", "place"))
         .select(F.greatest("a_class", "class").alias("a"), F.least("a_class", "class").alias("b"))
@@ -302,8 +307,13 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
     )
     tested = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     rest = saved(rest.join(tested, ["a", "b"], "left_anti"))
-    links = links.unionByName(_similar(rest, sets_of(rest.select(both)), percent))
-    links = links.unionByName(_similar_in_blocks(crowded, sets_of(crowded.select("class")), percent))
+    sets = sets_of(rest.select(both))
+    more = saved(_similar(rest, sets, percent))
+    drop_saved(stars, rest, sets)
+    sets = sets_of(crowded.select("class"))
+    most = saved(_similar_in_blocks(crowded, sets, percent))
+    drop_saved(labelled, sets)
+    links = links.unionByName(more).unionByName(most)
 
     found = connected_components(links).withColumnRenamed("node", "class")
     groups = classes.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))

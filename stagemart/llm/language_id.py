@@ -22,6 +22,7 @@ LEAST_LENGTH = 200  # characters below which a text says too little to be called
 _UNIT = 1_000_000  # unit vectors are summed as whole numbers, so that sums don't depend on their order
 _RUNS = 4096  # runs and texts are multiplied in blocks of this many runs
 _TEXTS = 256
+_CHARACTERS = 1 << 20  # texts of more characters than this are taken in parts, which bounds a task's memory
 
 
 def _letter_vectors(points: np.ndarray) -> np.ndarray:
@@ -30,6 +31,9 @@ def _letter_vectors(points: np.ndarray) -> np.ndarray:
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
     """The unit vector of each text, all zeros where it has no letters."""
+    if len(texts) > 1 and sum(len(t or "") for t in texts) > _CHARACTERS:
+        half = len(texts) // 2
+        return np.vstack([text_vectors(texts[:half]), text_vectors(texts[half:])])
     lowered = [(t or "").lower() for t in texts]
     points = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     text = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in lowered])

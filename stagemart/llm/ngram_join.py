@@ -6,7 +6,11 @@ classes are first compared with one of them, which connects large groups of near
 after that, only classes that are not yet connected are compared. A comparison walks one set through the
 tree of the others: sets that begin alike share the overlap counted so far, and a branch ends as soon as
 the n-grams left cannot reach the overlap needed. Keys with many classes still apart are compared block by
-block, each block in one tree, so that no list of their pairs is ever written.
+block, so that no list of their pairs is ever written.
+
+Before any walk, pairs are tested by parity: a bit for each hash bucket says whether a set has an odd number of
+n-grams there. Two sets differ in at least as many n-grams as bits, so pairs with too many unequal bits can't be
+similar. Whole sets are only sent for the pairs that are left.
 """
 
 from __future__ import annotations
@@ -27,7 +31,9 @@ PERCENT = 80
 CROWD = 4096  # pairs of a key that are listed one by one; keys with more are compared in blocks
 _ORDER_BITS = 20  # the order of n-grams rests on a table of 2**20 counts
 _BLOCK_SHINGLES = 1 << 20
-_WALK_CELLS = 1 << 24
+_PARITY_WORDS = 32  # 64-bit words of a set's parity bits
+_COARSE_WORDS = 2  # and of the folded ones that are compared first
+_COMPARED = 1 << 20  # pairs whose parity bits are compared at once
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -59,6 +65,15 @@ def _common_first(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return shingles[np.lexsort((shingles, -counts[_bucket(shingles)]))]
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set: whether the number of its n-grams in a hash bucket is odd."""
+    bits = 64 * _PARITY_WORDS
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(row * bits + place, minlength=len(sets) * bits).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view(np.uint64).reshape(len(sets), _PARITY_WORDS)
+
+
 def _order_table(docs: DataFrame, size: int) -> np.ndarray:
     """Roughly how common n-grams are, by hash bucket. Any table gives right results; a good one, few pairs."""
 
@@ -105,57 +120,59 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return [values[i:j] for i, j in zip(sizes[:-1], sizes[1:])]
 
 
-def walk_tree(queries: list[np.ndarray], others: list[np.ndarray], key: np.uint64, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the similar pairs whose rarest common n-gram is ``key``; all sets hold it and run from rare to common.
-
-    All queries go down the tree of the other sets together, one level at a time. A query leaves a branch when
-    it meets a common n-gram before ``key`` (another key has that pair) or when too few n-grams are left.
-    """
-    sizes = np.array([len(s) for s in others])
-    starts = np.cumsum(sizes) - sizes
-    known, codes = np.unique(np.concatenate(others), return_inverse=True)
-    key_code = int(np.searchsorted(known, key))
-    step = max(1, _WALK_CELLS // (len(known) + len(others)))
+def _alike(queries: np.ndarray, others: np.ndarray, query_sizes: np.ndarray, other_sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs that sizes and parity bits leave open; ``other_sizes`` ascend."""
+    fold = lambda bits: np.bitwise_xor.reduce(bits.reshape(len(bits), -1, _COARSE_WORDS), 1)
+    coarse_queries, coarse_others = fold(queries), fold(others)
+    low = np.searchsorted(100 * other_sizes, percent * query_sizes)
+    high = np.searchsorted(percent * other_sizes, 100 * query_sizes, "right")
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    step = max(1, _COMPARED // max(1, len(others)))
     for first in range(0, len(queries), step):
-        part = queries[first : first + step]
-        held = np.zeros((len(part), len(known)), bool)
-        for i, one in enumerate(part):
-            at = np.minimum(np.searchsorted(known, one), len(known) - 1)
-            held[i, at[known[at] == one]] = True
-        part_sizes = np.array([len(q) for q in part])
-        query, node, shared = np.arange(len(part)), np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
-        inside, place, met = np.arange(len(others)), np.zeros(len(others), np.int64), np.zeros(1, bool)
-        depth = 0
-        while len(query) and len(inside):
-            # The next level: a child for each n-gram that follows a node, with the sizes of the sets below it.
-            children, place = np.unique(place * len(known) + codes[starts[inside] + depth], return_inverse=True)
-            parent, letter = np.divmod(children, len(known))
-            met = met[parent] | (letter == key_code)
-            least, most = np.full(len(children), np.iinfo(np.int64).max), np.zeros(len(children), np.int64)
-            np.minimum.at(least, place, sizes[inside])
-            np.maximum.at(most, place, sizes[inside])
-            depth += 1
-            ended = sizes[inside] == depth
-            end = np.full(len(children), -1)
-            end[place[ended]] = inside[ended]
-            inside, place = inside[~ended], place[~ended]
-
-            low, high = np.searchsorted(parent, node), np.searchsorted(parent, node, "right")
-            count = high - low
-            node = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            query, shared = np.repeat(query, count), np.repeat(shared, count)
-            hit = held[query, letter[node]]
-            shared = shared + hit
-            enough = (100 + percent) * (shared + most[node] - depth) >= percent * (part_sizes[query] + least[node])
-            keep = enough & (met[node] | ~hit)
-            query, node, shared = query[keep], node[keep], shared[keep]
-            done = np.flatnonzero(end[node] >= 0)
-            done = done[(100 + percent) * shared[done] >= percent * (part_sizes[query[done]] + depth)]
-            found.append((query[done] + first, end[node[done]]))
+        part = slice(first, first + step)
+        a, b = low[part].min(), high[part].max()
+        # Of sizes m and n, similar sets differ in at most (m + n) * (100 - percent) / (100 + percent) n-grams.
+        most = (query_sizes[part, None] + other_sizes[None, a:b]) * (100 - percent) // (100 + percent)
+        unequal = sum(np.bitwise_count(coarse_queries[part, None, i] ^ coarse_others[None, a:b, i]).astype(np.int32) for i in range(_COARSE_WORDS))
+        q, o = np.nonzero(unequal <= most)
+        most, q, o = most[q, o], q + first, o + a
+        for some in range(0, len(q), _COMPARED // _PARITY_WORDS):
+            x, y = q[some : some + _COMPARED // _PARITY_WORDS], o[some : some + _COMPARED // _PARITY_WORDS]
+            keep = np.bitwise_count(queries[x] ^ others[y]).sum(1, dtype=np.int64) <= most[some : some + len(x)]
+            found.append((x[keep], y[keep]))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+def link_blocks(sets: list[np.ndarray], asks: np.ndarray, component: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the sets that ``asks`` marks and the others, enough to connect all components that similar pairs connect.
+
+    Sets run from rare n-grams to common ones. A pair is not compared once its components are connected.
+    """
+    sizes = np.array([len(s) for s in sets])
+    bits = parities(sets)
+    component = np.unique(component, return_inverse=True)[1]
+    queries, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+    queries, others = queries[np.argsort(sizes[queries], kind="stable")], others[np.argsort(sizes[others], kind="stable")]
+    a, b = _alike(bits[queries], bits[others], sizes[queries], sizes[others], percent)
+    links = []
+    cuts = np.searchsorted(a, np.arange(len(queries) + 1))
+    for i in np.unique(a):
+        query, left = queries[i], others[b[cuts[i] : cuts[i + 1]]]
+        while True:
+            left = left[component[left] != component[query]]
+            if not len(left):
+                break
+            one = np.unique(component[left], return_index=True)[1]  # one set of each component
+            tested = left[one]
+            similar = _overlaps([sets[query]] * len(tested), [sets[t] for t in tested], np.arange(len(tested)) > 0, percent)
+            for other in tested[similar]:
+                links.append((query, other))
+                component[component == component[other]] = component[query]
+            left = np.delete(left, one)
+    links = np.array(links, np.int64).reshape(-1, 2)
+    return links[:, 0], links[:, 1]
+
+
 def _similar_in_blocks(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect the components of ``crowded(key, class, n, component, main)``, key by key.
 
@@ -173,19 +190,9 @@ def _similar_in_blocks(crowded: DataFrame, sets: DataFrame, percent: int) -> Dat
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        asks = table.column("asks").to_numpy()
-        names, component = table.column("class").to_numpy(), table.column("component").to_numpy()
+        names = table.column("class").to_numpy()
         sets_ = [s[::-1] for s in _lists(table.column("shingles").combine_chunks())]
-        queries, others = np.flatnonzero(asks), np.flatnonzero(~asks)
-        a = b = np.zeros(0, np.int64)
-        if len(queries) and len(others):
-            key = table.column("key").to_numpy()[:1].view(np.uint64)[0]
-            a, b = walk_tree([sets_[i] for i in queries], [sets_[i] for i in others], key, percent)
-            a, b = queries[a], others[b]
-            a, b = a[component[a] != component[b]], b[component[a] != component[b]]
-            # One link connects two components as well as many do.
-            _, one = np.unique(np.stack([component[a], component[b]], 1), axis=0, return_index=True)
-            a, b = a[one], b[one]
+        a, b = link_blocks(sets_, table.column("asks").to_numpy(), table.column("component").to_numpy(), percent)
         return pa.table({"a": names[a], "b": names[b]})
 
     return asked.unionByName(held).join(sets, "class").groupBy("key", "row", "column").applyInArrow(compare, "a long, b long")
@@ -223,7 +230,12 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
     def summaries():
         def run(batch):
             sets = shingle_sets(batch.column("text"), size)
-            return {"doc_id": batch.column("doc_id"), "n_shingles": np.array([len(s) for s in sets], np.int64), "class": _class_ids(sets)}
+            return {
+                "doc_id": batch.column("doc_id"),
+                "n_shingles": np.array([len(s) for s in sets], np.int64),
+                "class": _class_ids(sets),
+                "parity": pa.array(list(parities(sets).view(np.int64)), pa.list_(pa.int64())),
+            }
 
         return run
 
@@ -259,8 +271,9 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
 
         return run
 
-    members = saved(map_texts(docs, "doc_id long, n_shingles long, class long", summaries))
+    members = saved(map_texts(docs, "doc_id long, n_shingles long, class long, parity array<long>", summaries))
     classes = members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    bits = members.where("n_shingles > 0").select("class", "n_shingles", "parity").dropDuplicates(["class"])
     # Keys are exchanged once. Next to each other, those of a single class are seen and dropped.
     of_key = Window.partitionBy("key")
     keys = map_texts(docs, "key long, class long, n int, place int", last_shingles).repartition("key")
@@ -273,6 +286,13 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
         most = f"least({a_place}, {b_place}) + least({a_n} - {a_place}, {b_n} - {b_place})"
         return f"{100 + percent} * ({most}) >= {percent} * ({a_n} + {b_n})"
 
+    def alike(pairs: DataFrame) -> DataFrame:
+        # The pairs (a, b) that may be similar by their parity bits.
+        for side in ("a", "b"):
+            pairs = pairs.join(bits.select(F.col("class").alias(side), F.col("n_shingles").alias(f"{side}_n"), F.col("parity").alias(f"{side}_bits")), side)
+        unequal = "aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)"
+        return pairs.where(f"{100 + percent} * {unequal} <= {100 - percent} * (a_n + b_n)").select("a", "b")
+
     def sets_of(wanted: DataFrame) -> DataFrame:
         wanted = saved(wanted.distinct().join(classes, "class").select("doc_id").distinct())
         chosen = docs.select("doc_id", "text").join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi")
@@ -282,7 +302,7 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
 
     both = F.explode(F.array("a", "b")).alias("class")
     stars = keys.where("class <> head.class").where(possible("n", "place", "head.n", "head.place"))
-    stars = saved(stars.select(F.col("class").alias("a"), F.col("head.class").alias("b")).distinct())
+    stars = saved(alike(stars.select(F.col("class").alias("a"), F.col("head.class").alias("b")).distinct()))
     sets = sets_of(stars.select(both))
     links = saved(_similar(stars, sets, percent))
     drop_saved(sets)
@@ -306,7 +326,7 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT, c
         .distinct()
     )
     tested = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    rest = saved(rest.join(tested, ["a", "b"], "left_anti"))
+    rest = saved(alike(rest.join(tested, ["a", "b"], "left_anti")))
     sets = sets_of(rest.select(both))
     more = saved(_similar(rest, sets, percent))
     drop_saved(stars, rest, sets)

@@ -1,5 +1,8 @@
 """Language profiles against their definition, run by run, and small texts with known answers."""
 
+import random
+import tracemalloc
+
 import numpy as np
 
 from stagemart.llm.language_id import SIZE, UNKNOWN, identify, learn_prototypes, text_vectors
@@ -30,3 +33,14 @@ def test_languages_of_small_texts(spark):
     assert [found[i].lang_pred for i in (1, 2, 3, 4, None)] == ["en", "de", UNKNOWN, UNKNOWN, "en"]
     assert found[3].score == 0 and all(0 <= r.score <= 1 for r in found.values())
     assert {r.lang_pred for r in identify(asked, *learn_prototypes(docs.limit(0))).collect()} == {UNKNOWN}
+
+
+def test_memory_of_a_slice_of_texts_is_bounded():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=20_000)) for _ in range(200)]  # made-up letters
+    tracemalloc.start()
+    vectors = text_vectors(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+    assert np.array_equal(vectors[77], text_vectors(texts[77:78])[0])

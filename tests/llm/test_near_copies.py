@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from stagemart.llm.ngram_join import CROWD, similar_groups
+import numpy as np
+
+from stagemart.llm.ngram_join import CROWD, link_blocks, parities, similar_groups
 from stagemart.llm.repeated_spans import remove_repeated_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,6 +50,22 @@ def test_similar_groups_match_brute_force(spark):
         assert sorted(map(tuple, similar_groups(docs, crowd=crowd).collect()), key=str) == expected
 
 
+def test_pairs_are_ruled_out_by_parity_before_whole_sets_are_compared():
+    """Made-up sets that all share one n-gram: the links are those of brute force, and few pairs get past the parity bits."""
+    rng = np.random.default_rng(3)
+    sets = [np.r_[rng.integers(1, 1 << 63, 99), 7].astype(np.uint64) for _ in range(150)]
+    for near in (10, 11, 12, 40):  # 11 of 100 n-grams replaced leave a similarity of 80 %, 12 less
+        sets.append(np.r_[rng.integers(1, 1 << 63, near).astype(np.uint64), sets[near][near:]])
+    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))}
+    bits = parities(sets)
+    unequal = np.bitwise_count(bits[:, None] ^ bits[None]).sum(2)
+    differ = np.array([[len(np.setxor1d(a, b)) for b in sets] for a in sets])
+    assert (unequal <= differ).all() and (np.triu(unequal <= 200 // 9, 1).sum() <= len(similar) + 2)
+    both = sets + sets
+    a, b = link_blocks(both, np.arange(len(both)) < len(sets), np.r_[: len(sets), : len(sets)], 80)
+    assert len(similar) == 2 and {tuple(sorted((i, j - len(sets)))) for i, j in zip(a.tolist(), b.tolist())} == similar
+
+
 def test_repeated_spans_match_brute_force(spark):
     rows = made_up_rows()
     first = {}

@@ -1,5 +1,6 @@
 """Physical plans: JVM-side expressions only, pushed-down scans, no nested-loop joins."""
 
+from stagemart.operators.incremental import changed_rows, merge_upsert
 from stagemart.plans.context import Staging
 from stagemart.plans import staging
 
@@ -35,3 +36,18 @@ def test_account_scan_reads_only_needed_columns(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/crm_account.parquet")
     text = plan_text(staging.stage_accounts_full(raw))
     assert "arr" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_change_detection_exchanges_the_delta_once_and_only_keys_and_hashes_of_the_target(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = Staging(spark, sf001).src.page_views_prev
+        text = plan_text(changed_rows(rows.where("duration_ms > 5"), rows, staging.PAGE_VIEW_KEY, staging.PAGE_VIEW_COMPARED))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_upsert_exchanges_keys_to_find_repeated_ones(spark, sf001):
+    rows = Staging(spark, sf001).src.page_views_prev
+    assert "Window" not in plan_text(merge_upsert(rows, rows, staging.PAGE_VIEW_KEY))

@@ -27,7 +27,8 @@ from stagemart.sources.tables import scan_raw
 
 _NEVER = np.iinfo(np.int32).max
 _ARC_BITS = 21
-_WORDS_KEPT = 300_000  # encoded words kept between slices, for speed alone
+_WORDS_KEPT = 100_000  # encoded words kept between slices, for speed alone
+_WORDS_AT_ONCE = 8_000  # words encoded in one go, which bounds the arrays that this takes
 
 
 def byte_letters() -> list[str]:
@@ -189,8 +190,9 @@ def _encoder(path: str):
         if len(known) > _WORDS_KEPT:
             known = {}
         new = list({w for row in rows for _, words in row if words for w in words if w not in known})
-        if new:
-            for word, path in zip(new, model.encode([w.encode() for w in new])):
+        for first in range(0, len(new), _WORDS_AT_ONCE):
+            part = new[first : first + _WORDS_AT_ONCE]
+            for word, path in zip(part, model.encode([w.encode() for w in part])):
                 known[word] = (path, " ".join([model.labels[i] for i in path]))
         ids, ends, decoded = array("i"), [0], []
         for row in rows:

@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stagemart.operators.incremental import merge_upsert
 from stagemart.plans import loads, staging
 from stagemart.plans.build import PAGE_VIEWS, SOURCE_PAGE_VIEWS, Build
+from stagemart.plans.event_dates import held_events, touched_event_dates
 from stagemart.sources.catalog import Catalog
 
 RAW = "event_id string, account_id string, event_timestamp timestamp_ntz, payload string, _filename string, _loaded_at timestamp_ntz"
@@ -123,3 +125,12 @@ def test_stopped_write_is_invisible_and_restart_completes(spark):
     assert canon(catalog.read(PAGE_VIEWS)) == canon(prev)
     run = Build(catalog, {SOURCE_PAGE_VIEWS: raw}).run_model(PAGE_VIEWS)
     assert canon(run.table) == canon(staging.stage_page_views_incremental(raw, prev).table)
+
+
+def test_an_upsert_leaves_out_only_the_rows_it_replaces(spark):
+    stored = spark.createDataFrame([(k, dt.datetime(2026, 1, d)) for k, d in (("a", 1), ("b", 2), ("c", 3))], "event_id string, event_timestamp timestamp_ntz")
+    delta = spark.createDataFrame([("b", dt.datetime(2026, 1, 5)), ("d", dt.datetime(2026, 1, 6))], stored.schema)
+    held = held_events(delta, stored)
+    assert [tuple(r) for r in held.collect()] == [("b", dt.datetime(2026, 1, 2))]
+    assert touched_event_dates(delta, held) == ["2026-01-02", "2026-01-05", "2026-01-06"]
+    assert sorted(map(tuple, merge_upsert(stored, delta, "event_id", held).collect())) == sorted(map(tuple, merge_upsert(stored, delta, "event_id").collect()))

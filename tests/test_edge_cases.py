@@ -4,9 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagemart.functions.measures import days_to_close, stage_bucket, weighted_amount
 from stagemart.functions.text import clean_string
+from stagemart.operators.dedup import latest_of_repeated
 from stagemart.operators.governance import is_visible, mask_columns
 from stagemart.operators.quality import check_not_null, check_unique
 from stagemart.plans import staging
@@ -262,3 +264,20 @@ def test_model_entry_points(spark, sf0001):
     prev = spark.read.parquet(f"{sf0001}/account_staged_prev.parquet")
     assert staging.stage_accounts(raw).count() == raw.count()
     assert staging.stage_accounts(raw, prev).count() >= prev.count()
+
+
+def test_only_events_delivered_twice_are_exchanged(spark):
+    # Made-up page views in falling order of their ids; e50 is delivered twice and two rows have no id.
+    def row(event, loaded):
+        return event, "acc", dt.datetime(2026, 1, 1), '{"user_id": "u"}', "f", dt.datetime(2026, 1, 2, loaded)
+
+    ids = [f"e{i:02}" for i in range(99, -1, -1)]
+    raw = spark.createDataFrame([*[row(i, 0) for i in ids], row("e50", 1), row(None, 0), row(None, 1)], RAW_PV)
+    found = [(r.event_id, r._loaded_at.hour) for r in staging.stage_page_views_full(raw).collect()]
+    assert found == [*[(i, 0) for i in ids if i != "e50"], ("e50", 1)]  # the others stay where they were read
+
+
+def test_latest_row_of_each_key_with_null_keys(spark):
+    rows = [(None, 1), (None, 2), ("a", 1), ("b", 1), ("b", 3), ("b", 3)]
+    df = spark.createDataFrame(rows, "k string, n int")
+    assert sorted(map(tuple, latest_of_repeated(df, "k", [F.col("n").desc()]).collect()), key=str) == [("a", 1), ("b", 3), (None, 2)]

@@ -153,18 +153,15 @@ class BpeAutomaton:
             rest = np.flatnonzero(~first)
             ok[rest] = self._arcs(last[before[rest]], label[rest])
             last[here[ok]] = label[ok]
-        out: list[list[int]] = []
-        tokens, sizes_of = last.tolist(), self.size[last].tolist()
-        start = 0
-        for end in ends.tolist():
-            path, i = [], end - 1
-            while i >= start:
-                path.append(tokens[i])
-                i -= sizes_of[i]
-            path.reverse()
-            out.append(path)
-            start = end
-        return out
+        # Each word's path, walked back from its last token in all words at once.
+        on_path, at, starts = np.zeros(len(symbols), bool), ends - 1, ends - sizes
+        while len(at):
+            on_path[at] = True
+            at = at - self.size[last[at]]
+            more = at >= starts
+            at, starts = at[more], starts[more]
+        tokens, cuts = last[on_path].tolist(), [0, *np.cumsum(on_path)[ends - 1].tolist()]
+        return [tokens[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -175,35 +172,39 @@ def _model(path: str) -> BpeAutomaton:
 def _encoder(path: str):
     model = _model(path)
     special = regex.compile("(" + "|".join(map(regex.escape, model.special)) + ")") if model.special else None
-    known: dict[str, tuple[list[int], str]] = {}
+    paths: dict[str, bytes] = {}  # ids as 32-bit numbers, which takes little memory and is quick to join
+    spelled: dict[str, str] = {}
 
     def words_of(text: str) -> list[str]:
         # The lower-case form of each letter alone: a final sigma is no special case.
         return model.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def run(batch: pa.RecordBatch) -> dict:
-        nonlocal known
+        nonlocal paths, spelled
         rows = []
         for text in batch.column("text").to_pylist():
             parts = special.split(text or "") if special else [text or ""]
             rows.append([(p, None) if p in model.special else (None, words_of(p)) for p in parts if p])
-        if len(known) > _WORDS_KEPT:
-            known = {}
-        new = list({w for row in rows for _, words in row if words for w in words if w not in known})
+        met = set()
+        met.update(*[words for row in rows for _, words in row if words])
+        if len(paths) > _WORDS_KEPT:
+            paths = {w: paths[w] for w in met if w in paths}
+            spelled = {w: spelled[w] for w in paths}
+        new = [w for w in met if w not in paths]
         for first in range(0, len(new), _WORDS_AT_ONCE):
             part = new[first : first + _WORDS_AT_ONCE]
             for word, path in zip(part, model.encode([w.encode() for w in part])):
-                known[word] = (path, " ".join([model.labels[i] for i in path]))
-        ids, ends, decoded = array("i"), [0], []
+                paths[word], spelled[word] = array("i", path).tobytes(), " ".join([model.labels[i] for i in path])
+        ids, ends, decoded = [], [0], []
         for row in rows:
-            labels = []
+            path, labels = [], []
             for token, words in row:
-                for path, label in [([model.special[token]], token)] if token else map(known.__getitem__, words):
-                    ids.extend(path)
-                    labels.append(label)
-            ends.append(len(ids))
+                path.extend([array("i", [model.special[token]]).tobytes()] if token else map(paths.__getitem__, words))
+                labels.extend([token] if token else map(spelled.__getitem__, words))
+            ids.append(b"".join(path))
+            ends.append(ends[-1] + len(ids[-1]) // 4)
             decoded.append(" ".join(labels))
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         return {"doc_id": batch.column("doc_id"), "ids": ids, "decoded": pa.array(decoded, pa.string())}
 
     return run

@@ -1,5 +1,7 @@
 """Physical plans: JVM-side expressions only, pushed-down scans, no nested-loop joins."""
 
+from pyspark.sql import functions as F
+
 from stagemart.operators.incremental import changed_rows, merge_upsert
 from stagemart.plans.context import Staging
 from stagemart.plans import staging
@@ -48,6 +50,16 @@ def test_change_detection_exchanges_the_delta_once_and_only_keys_and_hashes_of_t
     assert text.count("Exchange hashpartitioning") == 2
 
 
+def test_change_detection_leaves_the_delta_in_place_where_few_rows_are_unchanged(spark, sf001):
+    rows = Staging(spark, sf001).src.page_views_prev
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        text = plan_text(changed_rows(rows.withColumn("duration_ms", F.lit(-1).cast("long")), rows, staging.PAGE_VIEW_KEY, staging.PAGE_VIEW_COMPARED))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
 def test_upsert_exchanges_keys_to_find_repeated_ones(spark, sf001):
     rows = Staging(spark, sf001).src.page_views_prev
     assert "Window" not in plan_text(merge_upsert(rows, rows, staging.PAGE_VIEW_KEY))

@@ -22,17 +22,21 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
             yield batch.slice(a, b - a)
 
 
-def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], dict]], *columns: str) -> DataFrame:
+def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], dict]], *columns: str, limit: int = SLICE_BYTES) -> DataFrame:
     """Rows that a function returns (as columns) for each slice of ``doc_id``, ``text`` and ``columns``.
 
     ``make`` runs once per task and returns that function, so tables are built once and stay out of the plan.
+    ``limit`` is the size of a slice in bytes of text. Spark keeps a task's process for later tasks, so memory that
+    Arrow no longer uses is given back after each batch.
     """
 
     def run(batches):
         function = make()
         for batch in batches:
             if len(batch):
-                for part in slices(batch):
+                for part in slices(batch, limit):
                     yield pa.RecordBatch.from_pydict(function(part))
+                del batch, part
+                pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text", *columns).mapInArrow(run, schema)

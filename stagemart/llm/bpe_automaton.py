@@ -29,6 +29,7 @@ _NEVER = np.iinfo(np.int32).max
 _ARC_BITS = 21
 _WORDS_KEPT = 100_000  # encoded words kept between slices, for speed alone
 _WORDS_AT_ONCE = 8_000  # words encoded in one go, which bounds the arrays that this takes
+_SLICE_BYTES = 1 << 19  # a text's words take many times its size, so slices are smaller than elsewhere
 
 
 def byte_letters() -> list[str]:
@@ -216,7 +217,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     Whole texts are encoded; a NULL or empty text has no tokens. Repeated rows and NULL ids stay as they
     are, and other columns are ignored. Only ``path`` is shipped: each task loads the vocabulary itself.
     """
-    return map_texts(docs, "doc_id long, ids array<int>, decoded string", lambda: _encoder(path))
+    return map_texts(docs, "doc_id long, ids array<int>, decoded string", lambda: _encoder(path), limit=_SLICE_BYTES)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

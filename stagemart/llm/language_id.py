@@ -20,9 +20,9 @@ UNKNOWN = "und"
 CHANCE = 3 / SIZE**0.5  # unrelated vectors have cosines of 0 with a deviation of 1 / sqrt(SIZE)
 LEAST_LENGTH = 200  # characters below which a text says too little to be called foreign
 _UNIT = 1_000_000  # unit vectors are summed as whole numbers, so that sums don't depend on their order
-_RUNS = 4096  # runs and texts are multiplied in blocks of this many runs
+_RUNS = 1024  # runs and texts are multiplied in blocks of this many runs
 _TEXTS = 256
-_CHARACTERS = 1 << 20  # texts of more characters than this are taken in parts, which bounds a task's memory
+_CHARACTERS = 1 << 19  # texts of more characters than this are taken in parts, which bounds a task's memory
 
 
 def _letter_vectors(points: np.ndarray) -> np.ndarray:
@@ -36,21 +36,26 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
         return np.vstack([text_vectors(texts[:half]), text_vectors(texts[half:])])
     lowered = [(t or "").lower() for t in texts]
     points = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    text = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in lowered])
-    numbers = np.zeros(0x110000, np.int64)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) + 1 for t in lowered])
+    numbers = np.zeros(0x110000, np.int32)
     numbers[points] = 1
     known = np.flatnonzero(numbers)
     letter = np.array([chr(p).isalpha() for p in known])
     numbers[known] = np.where(letter, np.arange(1, len(known) + 1), 0)  # 0 is the gap between words
     index = numbers[points]
     keep = np.r_[True, (index[1:] > 0) | (index[:-1] > 0)]
-    index, text = np.r_[0, index[keep], 0], np.r_[-1, text[keep], -1]
+    index, text = np.pad(index[keep], 1), np.pad(text[keep], 1)
     width = len(known) + 1
     if len(texts) > 1 and width**3 * len(texts) >= 1 << 63:  # so many letters that a run and its text don't fit one number
         half = len(texts) // 2
         return np.vstack([text_vectors(texts[:half]), text_vectors(texts[half:])])
     middle = np.flatnonzero(index[1:-1] > 0) + 1
-    pairs = ((index[middle - 1] * width + index[middle]) * width + index[middle + 1]) * len(texts) + text[middle]
+    pairs = np.zeros(len(middle), np.int64)
+    for place in (-1, 0, 1):
+        pairs *= width
+        pairs += index[middle + place]
+    pairs *= len(texts)
+    pairs += text[middle]
     pairs, counts = np.unique(pairs, return_counts=True)
     runs, row = np.divmod(pairs, max(len(texts), 1))
     new = np.diff(runs, prepend=-1) > 0

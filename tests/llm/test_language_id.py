@@ -44,3 +44,12 @@ def test_memory_of_a_slice_of_texts_is_bounded():
     tracemalloc.stop()
     assert peak < 150 << 20
     assert np.array_equal(vectors[77], text_vectors(texts[77:78])[0])
+
+
+def test_many_different_runs_take_little_memory():
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz "), (500, 4000))  # made up for the test
+    tracemalloc.start()
+    text_vectors(["".join(row) for row in letters])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
